@@ -445,3 +445,171 @@ def confusion_matrix(spark, tables_dir):
 
 def model_leaderboard(spark, tables_dir):
     return ev.leaderboard(_stored_model_scores(spark, tables_dir))
+
+
+# --- features, training and scoring ----------------------------------------------------------
+
+def _gold_in_flight(spark, tables_dir) -> DataFrame:
+    return layers.gold_rows(silver_frame(spark, tables_dir)).where(F.col("phase") == "in_flight")
+
+
+def gold_feature_vectors(spark, tables_dir):
+    """Standardised in-flight feature vectors; the layout (names, categories, moments) is stored beside them."""
+    from delaycast.operators import features as fx
+    gold = _gold_in_flight(spark, tables_dir)
+    encoder = fx.fit_encoder(gold)
+    root = work_path(spark, "gold_feature_vectors")
+    encoder.write().overwrite().save(f"{root}/encoder")
+    layout = spark.createDataFrame(fx.layout_rows(encoder), "slot int, slot_name string, mean double, std double")
+    files.write_layer(layout, f"{root}/layout")
+    vectors = fx.as_array(fx.encode(encoder, gold).select("features", "label"))
+    files.write_layer(vectors, f"{root}/vectors")
+    return spark.read.parquet(f"{root}/vectors").select("features", "label")
+
+
+def train_test_split(spark, tables_dir, test_ratio=0.2, seed=42):
+    from delaycast.operators import features as fx
+    return fx.with_split(_gold_in_flight(spark, tables_dir), test_ratio, seed)
+
+
+def _digest(text: str) -> str:
+    import hashlib
+    return hashlib.sha1(text.encode()).hexdigest()[:12]
+
+
+def experiment_bundle(spark, tables_dir, **kw):
+    """The stored bundle and run table of this folder of tables, trained on first use."""
+    from delaycast.operators.training import Bundle, run_experiments
+    path = work_path(spark, f"bundle-{_digest(tables_dir)}", fresh=False)
+    if files.path_exists(spark, f"{path}/runs/_SUCCESS"):
+        return Bundle.load(spark, path), spark.read.parquet(f"{path}/runs")
+    bundle, runs = run_experiments(_gold_in_flight(spark, tables_dir), **kw)
+    bundle.save(spark, path)
+    files.write_layer(runs, f"{path}/runs")
+    return Bundle.load(spark, path), spark.read.parquet(f"{path}/runs")
+
+
+def experiment_run(spark, tables_dir):
+    """Tune and evaluate rf and gbt for both phases; the run table is appended to the run history."""
+    _, runs = experiment_bundle(spark, tables_dir)
+    files.append_rows(runs, work_path(spark, "experiment_runs", fresh=False))
+    return runs
+
+
+def _ranked_names(slots, ranking, k):
+    out, total = [], 0.0
+    for rank, (slot, imp) in enumerate(ranking[:k], start=1):
+        total += imp
+        out.append((rank, int(slot), slots[slot], float(imp), float(total)))
+    return out
+
+
+def feature_ranking(spark, tables_dir, k=40):
+    """Top-k encoded slots by a fixed forest's importance, with the share of importance kept."""
+    from delaycast.operators import features as fx
+    from delaycast.operators.training import rank_slots
+    path = work_path(spark, f"bundle-{_digest(tables_dir)}", fresh=False)
+    if files.path_exists(spark, f"{path}/runs/_SUCCESS"):
+        bundle, _ = experiment_bundle(spark, tables_dir)
+        slots, ranking = bundle.slots, bundle.ranking
+    else:
+        rows = fx.with_split(_gold_in_flight(spark, tables_dir))
+        train = rows.where(F.col("split") == "train")
+        encoder = fx.fit_encoder(train)
+        slots, ranking = fx.slot_names(encoder), rank_slots(fx.encode(encoder, train))
+    return spark.createDataFrame(_ranked_names(slots, ranking, k),
+                                 "rank int, slot int, slot_name string, importance double, cumulative_share double")
+
+
+def feature_importance(spark, tables_dir, k=20, model="rf:in_flight"):
+    """The k most important named slots of a stored model (names from the stored layout)."""
+    bundle, _ = experiment_bundle(spark, tables_dir)
+    names = bundle.selected_names(model.split(":")[1])
+    imp = bundle.models[model].featureImportances.toArray()
+    ranked = sorted(((i, float(v)) for i, v in enumerate(imp)), key=lambda t: (-t[1], t[0]))[:k]
+    return spark.createDataFrame([(r, names[i], v) for r, (i, v) in enumerate(ranked, start=1)],
+                                 "rank int, slot_name string, importance double")
+
+
+def score_gold(bundle, gold_in_flight: DataFrame, as_of, batch_id: int) -> DataFrame:
+    """Stored-score rows (as the scores table holds them) for live in-flight Gold rows."""
+    scored = bundle.score(gold_in_flight)
+    return scored.select(
+        F.lit(batch_id).cast("long").alias("batch_id"), F.lit(as_of).cast("timestamp").alias("scored_at"),
+        "airline_name", "airline_code", "fl_number", "origin_airport_code", "destination_airport_code",
+        "flight_date", "crs_dep_time", "dep_delay", "crs_elapsed_time", "distance",
+        F.when(F.col("label") == 1.0, 15.0).when(F.col("label") == 0.0, 0.0).alias("arrival_delay"),
+        "rf_pre", "gbt_pre", "rf_in", "gbt_in")
+
+
+def score_live_flights(spark, tables_dir, as_of=DEFAULT_AS_OF, batch_id=None):
+    """Score live flights with the stored bundle; append predictions and the batch's recommendations."""
+    bundle, _ = experiment_bundle(spark, tables_dir)
+    gold = live.live_gold(live_silver_frame(spark, tables_dir)).where(F.col("phase") == "in_flight")
+    batch = int(batch_id if batch_id is not None else as_of.timestamp())
+    w = to_wide(score_gold(bundle, gold, as_of, batch))
+    root = work_path(spark, "live_predictions")
+    files.append_rows(w, f"{root}/predictions", partition_by=["flight_date"])
+    preds = spark.read.parquet(f"{root}/predictions").select(*w.columns)
+    files.append_rows(recommend(preds, as_of), f"{root}/recommendations")
+    return preds
+
+
+def _matrix(spark, tables_dir):
+    return _read(spark, tables_dir, "delay_matrix")
+
+
+def class_weights(spark, tables_dir):
+    from delaycast.operators import features as fx
+    train = _matrix(spark, tables_dir).where(F.col("split") == "train")
+    return fx.balanced_weights(train, label="target").select("row_id", "target", "weight")
+
+
+def grid_search_tree(spark, tables_dir):
+    from delaycast.operators import training
+    return training.grid_search_tree(_matrix(spark, tables_dir).where(F.col("split") == "train"))
+
+
+def missing_tolerant_model(spark, tables_dir):
+    from delaycast.operators import training
+    m = _matrix(spark, tables_dir)
+    train, test = m.where(F.col("split") == "train"), m.where(F.col("split") == "test")
+    _, scored = training.missing_tolerant_model(train, test)
+    metrics = ev.summary_metrics(scored).join(ev.roc_auc(scored).select("model", "auc"), "model")
+    n_train, n_test = train.count(), test.count()
+    return metrics.select(F.lit(n_train).cast("long").alias("n_train"), F.lit(n_test).cast("long").alias("n_test"),
+                          F.col("auc").alias("test_auc"), "accuracy", "precision_1", "recall_1", "f1_1", "weighted_f1")
+
+
+MATRIX_MODEL_COLUMNS = "model string, test_auc double, accuracy double, precision_1 double, recall_1 double, " \
+                       "f1_1 double, weighted_f1 double"
+
+
+def matrix_models(spark, tables_dir):
+    """Gate the matrix, then train and compare three models; a failed gate trains nothing.
+
+    When the gate fails the result is empty and the NaN counts are written
+    beside it; otherwise models, confusion counts, ROC points and importances
+    are saved together with the comparison.
+    """
+    from delaycast.operators import training
+    m = _matrix(spark, tables_dir)
+    root = work_path(spark, "matrix_models")
+    gate = profile.matrix_profile(m)
+    if gate.where(~F.col("passed")).limit(1).count() > 0:
+        files.write_layer(gate, f"{root}/gate")
+        return spark.createDataFrame([], MATRIX_MODEL_COLUMNS)
+    out = training.matrix_models(m.where(F.col("split") == "train"), m.where(F.col("split") == "test"))
+    scored = out["scored"].persist()
+    for name, model in out["models"].items():
+        model.write().overwrite().save(f"{root}/models/{name}")
+    files.write_layer(ev.confusion_matrix(scored), f"{root}/confusion")
+    files.write_layer(ev.roc_curve(scored), f"{root}/roc")
+    imp = [(name, r, i, float(v)) for name, model in out["models"].items()
+           for r, (i, v) in enumerate(sorted(enumerate(model.featureImportances.toArray()),
+                                             key=lambda t: (-t[1], t[0]))[:20], start=1)]
+    files.write_layer(spark.createDataFrame(imp, "model string, rank int, slot int, importance double"), f"{root}/importances")
+    result = ev.summary_metrics(scored).join(ev.roc_auc(scored).select("model", F.col("auc").alias("test_auc")), "model")
+    files.write_layer(result, f"{root}/results")
+    return spark.read.parquet(f"{root}/results").select(
+        "model", "test_auc", "accuracy", "precision_1", "recall_1", "f1_1", "weighted_f1")
