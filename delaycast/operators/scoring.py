@@ -11,13 +11,14 @@ from delaycast.schemas import FLIGHT_KEY, LONG_COLUMNS, WIDE_COLUMNS
 PROB_COLUMNS = ["rf_pre", "gbt_pre", "rf_in", "gbt_in"]
 
 
-def scored_wide(scores: DataFrame) -> DataFrame:
+def scored_wide(scores: DataFrame, dedupe: bool = True) -> DataFrame:
     """Wide predictions that also keep the unrounded probabilities (for evaluation).
 
     Input columns: the flight attributes, ``scored_at``, ``batch_id``, ``arrival_delay``
-    and the four model probabilities.  Exact repeats count once.
+    and the four model probabilities.  Exact repeats count once unless ``dedupe`` is off
+    (a live batch keeps one row per live flight row).
     """
-    s = scores.distinct()
+    s = scores.distinct() if dedupe else scores
     pre = risk.ensemble(F.col("rf_pre"), F.col("gbt_pre"))
     inf = risk.ensemble(F.col("rf_in"), F.col("gbt_in"))
     label = risk.delay_label(F.col("arrival_delay"))
@@ -39,9 +40,9 @@ def scored_wide(scores: DataFrame) -> DataFrame:
     )
 
 
-def predictions_wide(scores: DataFrame) -> DataFrame:
+def predictions_wide(scores: DataFrame, dedupe: bool = True) -> DataFrame:
     """The wide dashboard table: percentages, three-level bands, route and outcome."""
-    return scored_wide(scores).select(*WIDE_COLUMNS)
+    return scored_wide(scores, dedupe).select(*WIDE_COLUMNS)
 
 
 def predictions_long(scores: DataFrame) -> DataFrame:

@@ -507,13 +507,13 @@ def _ranked_names(slots, ranking, k):
 def feature_ranking(spark, tables_dir, k=40):
     """Top-k encoded slots by a fixed forest's importance, with the share of importance kept."""
     from delaycast.operators import features as fx
-    from delaycast.operators.training import rank_slots
+    from delaycast.operators.training import rank_slots, split_rows
     path = work_path(spark, f"bundle-{_digest(tables_dir)}", fresh=False)
     if files.path_exists(spark, f"{path}/runs/_SUCCESS"):
         bundle, _ = experiment_bundle(spark, tables_dir)
         slots, ranking = bundle.slots, bundle.ranking
     else:
-        rows = fx.with_split(_gold_in_flight(spark, tables_dir))
+        rows = split_rows(_gold_in_flight(spark, tables_dir))
         train = rows.where(F.col("split") == "train")
         encoder = fx.fit_encoder(train)
         slots, ranking = fx.slot_names(encoder), rank_slots(fx.encode(encoder, train))
@@ -547,7 +547,7 @@ def score_live_flights(spark, tables_dir, as_of=DEFAULT_AS_OF, batch_id=None):
     bundle, _ = experiment_bundle(spark, tables_dir)
     gold = live.live_gold(live_silver_frame(spark, tables_dir)).where(F.col("phase") == "in_flight")
     batch = int(batch_id if batch_id is not None else as_of.timestamp())
-    w = to_wide(score_gold(bundle, gold, as_of, batch))
+    w = to_wide(score_gold(bundle, gold, as_of, batch), dedupe=False)
     root = work_path(spark, "live_predictions")
     files.append_rows(w, f"{root}/predictions", partition_by=["flight_date"])
     preds = spark.read.parquet(f"{root}/predictions").select(*w.columns)
