@@ -1,7 +1,128 @@
 """Reference SQL (DuckDB dialect) stating what some jobs return.
 
-Each constant reads the raw tables as views under their own names and is used
-by the tests to check the Spark job of the same name.
+Each query reads the raw tables as views under their own names.  Tests run the
+Spark job of the same name and compare the two results row by row.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+from delaycast.schemas import RAW_FLIGHT_SCHEMA
+
+# Wide predictions: distinct score rows, ensemble percentages and three-level bands.
+WIDE_PREDICTIONS_SQL = """
+WITH s AS (SELECT DISTINCT * FROM flight_scores),
+e AS (SELECT *, (rf_pre + gbt_pre) / 2 AS pre, (rf_in + gbt_in) / 2 AS inf FROM s)
+SELECT scored_at AS prediction_timestamp, airline_name, airline_code, fl_number,
+       origin_airport_code || ' → ' || destination_airport_code AS route,
+       origin_airport_code, destination_airport_code, flight_date, dep_delay,
+       CAST(pre * 100 AS DECIMAL(5,2)) AS probability_delay_pre_pct,
+       CASE WHEN pre >= 0.7 THEN 'High' WHEN pre >= 0.5 THEN 'Medium' WHEN pre IS NOT NULL THEN 'Low' END AS delay_risk_pre_dep,
+       CAST(inf * 100 AS DECIMAL(5,2)) AS probability_delay_in_pct,
+       CASE WHEN inf >= 0.7 THEN 'High' WHEN inf >= 0.5 THEN 'Medium' WHEN inf IS NOT NULL THEN 'Low' END AS delay_risk_in_flight,
+       CAST(rf_pre * 100 AS DECIMAL(5,2)) AS rf_pre_pct, CAST(gbt_pre * 100 AS DECIMAL(5,2)) AS gbt_pre_pct,
+       CAST(rf_in * 100 AS DECIMAL(5,2)) AS rf_in_pct, CAST(gbt_in * 100 AS DECIMAL(5,2)) AS gbt_in_pct,
+       CASE WHEN arrival_delay >= 15 THEN 'Yes' WHEN arrival_delay < 15 THEN 'No' END AS actual_delayed,
+       CASE WHEN arrival_delay >= 15 THEN 1.0 WHEN arrival_delay < 15 THEN 0.0 END::DOUBLE AS label,
+       batch_id, crs_dep_time
+FROM e
+"""
+
+
+def _over_wide(body: str) -> str:
+    return f"WITH w AS ({WIDE_PREDICTIONS_SQL}) {body}"
+
+
+# Silver rows without calendar columns: codes cleaned, NULL dates and 2020 removed.
+SILVER_CORE_SQL = """
+SELECT AIRLINE AS airline_name, upper(trim(AIRLINE_CODE)) AS airline_code, FL_NUMBER AS fl_number,
+       upper(trim(ORIGIN)) AS origin_airport_code, upper(trim(DEST)) AS destination_airport_code,
+       FL_DATE AS flight_date, CRS_ELAPSED_TIME AS crs_elapsed_time, DEP_DELAY AS dep_delay,
+       CASE WHEN isnan(ARR_DELAY) THEN NULL ELSE ARR_DELAY END AS arrival_delay, DISTANCE AS distance
+FROM flight_records WHERE FL_DATE IS NOT NULL AND year(FL_DATE) <> 2020
+"""
+
+
+def _missing_cell(col: str) -> str:
+    """NULL or NaN; NaN is tested on its text form, which column statistics cannot fold away."""
+    return f"({col} IS NULL OR lower({col}::VARCHAR) = 'nan')"
+
+
+def _missing_sql() -> str:
+    parts = []
+    for f in RAW_FLIGHT_SCHEMA.fields:
+        cond = f"{f.name} IS NULL" + (f" OR isnan({f.name})" if f.dataType.typeName() == "double" else "")
+        parts.append(f"SELECT '{f.name}' AS column_name, count(*) FILTER (WHERE {cond}) AS missing, count(*) AS total, "
+                     f"round(100.0 * count(*) FILTER (WHERE {cond}) / count(*), 2) AS missing_pct FROM flight_records")
+    return "\nUNION ALL\n".join(parts)
+
+
+ORACLE_SQL: dict[str, str] = {
+    "table_overview": """
+SELECT count(*) AS n_rows, 32 AS n_columns, min(FL_DATE) AS first_date, max(FL_DATE) AS last_date,
+       year(min(FL_DATE)) AS first_year, year(max(FL_DATE)) AS last_year FROM flight_records""",
+    "delay_rate": """
+SELECT count(*) AS n_rows, count(*) FILTER (WHERE ARR_DELAY > 0 AND NOT isnan(ARR_DELAY)) AS n_delayed,
+       round(100.0 * count(*) FILTER (WHERE ARR_DELAY > 0 AND NOT isnan(ARR_DELAY)) / count(*), 2) AS delay_rate_pct
+FROM flight_records""",
+    "airline_counts": """
+SELECT AIRLINE AS airline, count(*) AS flights FROM flight_records WHERE AIRLINE IS NOT NULL
+GROUP BY AIRLINE ORDER BY flights DESC, airline""",
+    "top_destinations": """
+SELECT dest, flights, rank FROM (
+  SELECT DEST AS dest, count(*) AS flights, row_number() OVER (ORDER BY count(*) DESC, DEST) AS rank
+  FROM flight_records WHERE DEST IS NOT NULL GROUP BY DEST) WHERE rank <= 20""",
+    "monthly_delay": """
+SELECT year(FL_DATE) AS year, month(FL_DATE) AS month, count(*) AS flights, avg(ARR_DELAY) AS avg_arrival_delay
+FROM flight_records WHERE FL_DATE IS NOT NULL AND ARR_DELAY IS NOT NULL AND NOT isnan(ARR_DELAY)
+GROUP BY 1, 2""",
+    "pandemic_year_impact": """
+WITH r AS (SELECT year(FL_DATE) AS y, CASE WHEN isnan(ARR_DELAY) THEN NULL ELSE ARR_DELAY END AS d FROM flight_records)
+SELECT round(avg(d) FILTER (WHERE y = 2020), 2) AS avg_delay_in_year,
+       round(avg(d) FILTER (WHERE y <> 2020), 2) AS avg_delay_other_years, round(avg(d), 2) AS avg_delay_all,
+       count(*) AS rows_before, count(*) FILTER (WHERE y IS NOT NULL AND y <> 2020) AS rows_after FROM r""",
+    "missing_profile": _missing_sql(),
+    "route_stats": f"""
+SELECT origin_airport_code, destination_airport_code, round(avg(distance), 1) AS avg_distance,
+       round(avg(crs_elapsed_time), 1) AS avg_elapsed_time, count(*) AS sample_size
+FROM ({SILVER_CORE_SQL}) WHERE distance IS NOT NULL AND NOT isnan(distance)
+  AND crs_elapsed_time IS NOT NULL AND NOT isnan(crs_elapsed_time)
+GROUP BY 1, 2""",
+    "label_distribution": f"""
+WITH s AS (SELECT CASE WHEN arrival_delay >= 15 THEN 1.0 WHEN arrival_delay < 15 THEN 0.0 END::DOUBLE AS label
+           FROM ({SILVER_CORE_SQL}))
+SELECT label, count(*) AS flights, round(100.0 * count(*) / sum(count(*)) OVER (), 2) AS pct FROM s GROUP BY label""",
+    "class_weights": """
+WITH t AS (SELECT row_id, target FROM delay_matrix WHERE split = 'train'),
+c AS (SELECT target, count(*) AS n_c FROM t GROUP BY target)
+SELECT t.row_id, t.target, (SELECT count(*) FROM t) / ((SELECT count(*) FROM c) * c.n_c) AS weight
+FROM t JOIN c USING (target)""",
+    "matrix_profile": """
+SELECT split, count(*) AS n_rows, 20 AS n_features,
+       sum(""" + " + ".join(f"(CASE WHEN {_missing_cell(f"f{i:02d}")} THEN 1 ELSE 0 END)" for i in range(1, 21)) + """) AS nan_features,
+       count(*) FILTER (WHERE """ + _missing_cell("target") + """) AS nan_target,
+       avg(target) FILTER (WHERE NOT (""" + _missing_cell("target") + """)) AS positive_rate,
+       (sum(""" + " + ".join(f"(CASE WHEN {_missing_cell(f"f{i:02d}")} THEN 1 ELSE 0 END)" for i in range(1, 21)) + """)
+        + count(*) FILTER (WHERE """ + _missing_cell("target") + """)) = 0 AS passed
+FROM delay_matrix GROUP BY split""",
+    "predictions_wide": WIDE_PREDICTIONS_SQL,
+    "airline_risk_counts": _over_wide(
+        "SELECT airline_name, delay_risk_in_flight AS risk_level, count(*) AS flight_count FROM w GROUP BY 1, 2"),
+    "route_heatmap": _over_wide(
+        "SELECT origin_airport_code, destination_airport_code, count(*) AS flight_count, "
+        "round(avg(probability_delay_in_pct)::DECIMAL(18,6), 1)::DOUBLE AS avg_delay_prob FROM w GROUP BY 1, 2"),
+    "risk_vs_actual": _over_wide(
+        "SELECT delay_risk_in_flight AS predicted_risk, actual_delayed, count(*) AS count FROM w "
+        "WHERE actual_delayed IN ('Yes', 'No') GROUP BY 1, 2"),
+    "airline_mean_risk": _over_wide(
+        "SELECT airline_name, avg(probability_delay_pre_pct::DOUBLE) AS avg_delay_prob_pre, "
+        "avg(probability_delay_in_pct::DOUBLE) AS avg_delay_prob_in, count(*) AS flight_count FROM w GROUP BY 1"),
+    "batch_risk_summary": _over_wide("""
+SELECT 'pre_departure' AS phase, count(*) AS total, count(*) FILTER (WHERE delay_risk_pre_dep = 'High') AS high,
+       round(100.0 * count(*) FILTER (WHERE delay_risk_pre_dep = 'High') / count(*), 1) AS high_pct,
+       count(*) FILTER (WHERE delay_risk_pre_dep = 'Medium') AS medium, count(*) FILTER (WHERE delay_risk_pre_dep = 'Low') AS low FROM w
+UNION ALL
+SELECT 'in_flight', count(*), count(*) FILTER (WHERE delay_risk_in_flight = 'High'),
+       round(100.0 * count(*) FILTER (WHERE delay_risk_in_flight = 'High') / count(*), 1),
+       count(*) FILTER (WHERE delay_risk_in_flight = 'Medium'), count(*) FILTER (WHERE delay_risk_in_flight = 'Low') FROM w"""),
+    "hourly_pattern": _over_wide(
+        "SELECT hour(prediction_timestamp AT TIME ZONE 'UTC') AS hour_of_day, count(*) AS prediction_count, "
+        "round(avg(probability_delay_in_pct)::DECIMAL(18,6), 2)::DOUBLE AS avg_delay_prob FROM w GROUP BY 1"),
+}
