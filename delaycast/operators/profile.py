@@ -164,27 +164,43 @@ CORRELATION_COLUMNS = ["DEP_DELAY", "ARR_DELAY", "TAXI_OUT", "TAXI_IN", "AIR_TIM
 
 
 def correlation_matrix(raw: DataFrame, cols=None) -> DataFrame:
-    """Pearson r for every ordered pair over pairwise-complete rows, in one aggregate pass."""
+    """Pearson r for every ordered pair over pairwise-complete rows, in one scan.
+
+    Rows are grouped by which columns they carry (a bit mask, at most 2^k
+    groups, in practice a handful), keeping per group the count, each column's
+    sum and every square and cross product: plain sums that combine map-side.
+    A pair's statistics are the sums over the groups carrying both columns;
+    that bounded summary (at most 2^k rows) is combined on the driver.  Years are shifted by 2000 so square sums do not cancel.
+    """
     cols = list(cols or CORRELATION_COLUMNS)
-    base = raw.withColumns({"year": F.year("FL_DATE").cast("double"), "month": F.month("FL_DATE").cast("double")})
-    vals = {c: _clean(F.col(c).cast("double")) for c in cols}
-    aggs, pairs = [], []
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            b = cols[j]
-            both = vals[a].isNotNull() & vals[b].isNotNull()
-            xa, xb = F.when(both, vals[a]), F.when(both, vals[b])
-            aggs += [F.count_if(both).alias(f"n_{i}_{j}"), F.covar_samp(xa, xb).alias(f"c_{i}_{j}"),
-                     F.stddev_samp(xa).alias(f"sa_{i}_{j}"), F.stddev_samp(xb).alias(f"sb_{i}_{j}")]
-            pairs.append((i, j))
-    one = base.agg(*aggs)
-    structs = []
+    base = raw.withColumns({"year": (F.year("FL_DATE") - 2000).cast("double"),
+                            "month": F.month("FL_DATE").cast("double")})
+    vals = [_clean(F.col(c).cast("double")) for c in cols]
+    mask = sum((F.when(v.isNotNull(), 1 << i).otherwise(0) for i, v in enumerate(vals)), F.lit(0))
+    x = [F.coalesce(v, F.lit(0.0)) for v in vals]
+    k = len(cols)
+    pairs = [(i, j) for i in range(k) for j in range(i, k)]
+    groups = base.groupBy(mask.alias("mask")).agg(
+        F.count(F.lit(1)).alias("n"), *[F.sum(x[i]).alias(f"s{i}") for i in range(k)],
+        *[F.sum(x[i] * x[j]).alias(f"p{i}_{j}") for i, j in pairs])
+
+    summary = groups.collect()
+    out = []
     for i, j in pairs:
-        n, c, sa, sb = (F.col(f"{p}_{i}_{j}") for p in ("n", "c", "sa", "sb"))
-        r = F.when((n >= 2) & (sa > 0) & (sb > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), c / (sa * sb))))
-        for x, y in {(i, j), (j, i)}:
-            structs.append(F.struct(F.lit(cols[x]).alias("col_a"), F.lit(cols[y]).alias("col_b"), n.alias("n"), r.alias("r")))
-    return one.select(F.inline(F.array(*structs)))
+        n = sa = sb = saa = sbb = sab = 0.0
+        for g in summary:
+            if g["mask"] & (1 << i) and g["mask"] & (1 << j):
+                n += g["n"]
+                sa, sb = sa + g[f"s{i}"], sb + g[f"s{j}"]
+                saa, sbb, sab = saa + g[f"p{i}_{i}"], sbb + g[f"p{j}_{j}"], sab + g[f"p{i}_{j}"]
+        r = None
+        if n >= 2:
+            va, vb = saa - sa * sa / n, sbb - sb * sb / n
+            if va > 0 and vb > 0:
+                r = max(-1.0, min(1.0, (sab - sa * sb / n) / math.sqrt(va * vb)))
+        for a, b in {(i, j), (j, i)}:
+            out.append((cols[a], cols[b], int(n), r))
+    return raw.sparkSession.createDataFrame(out, "col_a string, col_b string, n bigint, r double")
 
 
 MATRIX_FEATURES = [f"f{i:02d}" for i in range(1, 21)]
