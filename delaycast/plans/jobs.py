@@ -613,3 +613,15 @@ def matrix_models(spark, tables_dir):
     files.write_layer(result, f"{root}/results")
     return spark.read.parquet(f"{root}/results").select(
         "model", "test_auc", "accuracy", "precision_1", "recall_1", "f1_1", "weighted_f1")
+
+
+# --- streaming ------------------------------------------------------------------------------
+
+def feed_stream_to_silver(spark, tables_dir, max_files_per_trigger=None):
+    """Stream the landed responses into live Silver, restartable from its checkpoint."""
+    from delaycast.streaming.feed_stream import read_stream_output, stream_feed_to_silver
+    routes, names = _history_lookups(spark, tables_dir)
+    root = work_path(spark, "feed_stream")
+    stream_feed_to_silver(spark, table_path(tables_dir, "feed_responses"), routes, names, f"{root}/silver",
+                          f"{root}/checkpoint", max_files_per_trigger)
+    return read_stream_output(spark, f"{root}/silver")
