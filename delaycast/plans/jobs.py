@@ -625,3 +625,17 @@ def feed_stream_to_silver(spark, tables_dir, max_files_per_trigger=None):
     stream_feed_to_silver(spark, table_path(tables_dir, "feed_responses"), routes, names, f"{root}/silver",
                           f"{root}/checkpoint", max_files_per_trigger)
     return read_stream_output(spark, f"{root}/silver")
+
+
+def stream_score_feed(spark, tables_dir, max_files_per_trigger=None):
+    """Score landed responses as a stream with the stored bundle; predictions of every micro-batch."""
+    from delaycast.streaming.score_stream import stream_score_feed as run
+    bundle, _ = experiment_bundle(spark, tables_dir)
+    routes, names = _history_lookups(spark, tables_dir)
+    root = work_path(spark, "score_stream")
+    run(spark, table_path(tables_dir, "feed_responses"), bundle, routes, names, f"{root}/predictions",
+        f"{root}/recommendations", f"{root}/checkpoint", score_gold, max_files_per_trigger)
+    columns = to_wide(scores(spark, tables_dir)).columns
+    if not files.path_exists(spark, f"{root}/predictions"):
+        return to_wide(scores(spark, tables_dir)).limit(0)
+    return spark.read.parquet(f"{root}/predictions").select(*columns)
