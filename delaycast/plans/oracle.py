@@ -30,6 +30,32 @@ def _over_wide(body: str) -> str:
     return f"WITH w AS ({WIDE_PREDICTIONS_SQL}) {body}"
 
 
+# Long predictions: two rows per distinct score row, the phase mean falling back to a member, then 0.
+LONG_PREDICTIONS_SQL = """
+WITH s AS (SELECT DISTINCT * FROM flight_scores)
+SELECT *, 'pre' AS flight_phase, coalesce((rf_pre + gbt_pre) / 2, rf_pre, gbt_pre, 0.0) AS p FROM s
+UNION ALL
+SELECT *, 'in' AS flight_phase, coalesce((rf_in + gbt_in) / 2, rf_in, gbt_in, 0.0) AS p FROM s
+"""
+
+
+def _over_long(body: str) -> str:
+    return f"WITH l AS ({LONG_PREDICTIONS_SQL}) {body}"
+
+
+# The reports' default clock: the UTC date of the latest score.
+AS_OF_DATE_SQL = "(SELECT CAST(max(scored_at) AT TIME ZONE 'UTC' AS DATE) FROM flight_scores)"
+
+
+def _mean2(col: str) -> str:
+    return f"round(avg({col})::DECIMAL(18,6), 2)::DOUBLE"
+
+
+def _severity(col: str, levels=("High", "Medium", "Low")) -> str:
+    whens = " ".join(f"WHEN '{v}' THEN {i}" for i, v in enumerate(levels, start=1))
+    return f"CASE {col} {whens} ELSE {len(levels) + 1} END"
+
+
 # Silver rows without calendar columns: codes cleaned, NULL dates and 2020 removed.
 SILVER_CORE_SQL = """
 SELECT AIRLINE AS airline_name, upper(trim(AIRLINE_CODE)) AS airline_code, FL_NUMBER AS fl_number,
@@ -125,4 +151,49 @@ SELECT 'in_flight', count(*), count(*) FILTER (WHERE delay_risk_in_flight = 'Hig
     "hourly_pattern": _over_wide(
         "SELECT hour(prediction_timestamp AT TIME ZONE 'UTC') AS hour_of_day, count(*) AS prediction_count, "
         "round(avg(probability_delay_in_pct)::DECIMAL(18,6), 2)::DOUBLE AS avg_delay_prob FROM w GROUP BY 1"),
+    "overview": _over_wide(f"""
+SELECT count(*) AS total_flights, count(*) FILTER (WHERE delay_risk_in_flight = 'High') AS high_risk_flights,
+       {_mean2('probability_delay_in_pct')} AS avg_delay_probability, count(DISTINCT airline_code) AS total_airlines,
+       count(DISTINCT route) AS total_routes
+FROM w WHERE CAST(prediction_timestamp AT TIME ZONE 'UTC' AS DATE) = {AS_OF_DATE_SQL}"""),
+    "daily_trend": _over_wide(f"""
+SELECT flight_date AS date, count(*) AS total_flights, {_mean2('probability_delay_in_pct')} AS avg_delay_prob,
+       count(*) FILTER (WHERE delay_risk_in_flight = 'High') AS high_risk_flights
+FROM w WHERE flight_date >= {AS_OF_DATE_SQL} - INTERVAL 30 DAY GROUP BY flight_date"""),
+    "phase_comparison": _over_wide(f"""
+SELECT 'Pre-Departure' AS model, {_mean2('probability_delay_pre_pct')} AS avg_delay_prob,
+       count(*) FILTER (WHERE delay_risk_pre_dep = 'High') AS high_risk_count,
+       count(*) FILTER (WHERE delay_risk_pre_dep = 'Medium') AS medium_risk_count,
+       count(*) FILTER (WHERE delay_risk_pre_dep = 'Low') AS low_risk_count FROM w
+UNION ALL
+SELECT 'In-Flight', {_mean2('probability_delay_in_pct')}, count(*) FILTER (WHERE delay_risk_in_flight = 'High'),
+       count(*) FILTER (WHERE delay_risk_in_flight = 'Medium'), count(*) FILTER (WHERE delay_risk_in_flight = 'Low') FROM w"""),
+    "departure_delay_impact": _over_wide(f"""
+SELECT CASE b WHEN 1 THEN 'On Time / Early' WHEN 2 THEN '1-15 mins late' WHEN 3 THEN '16-30 mins late'
+              WHEN 4 THEN '31-60 mins late' ELSE '60+ mins late' END AS departure_status,
+       count(*) AS flight_count, {_mean2('probability_delay_in_pct')} AS avg_arrival_delay_prob,
+       count(*) FILTER (WHERE delay_risk_in_flight = 'High') AS high_risk_arrivals, b AS bucket_order
+FROM (SELECT *, CASE WHEN dep_delay <= 0 THEN 1 WHEN dep_delay <= 15 THEN 2 WHEN dep_delay <= 30 THEN 3
+                     WHEN dep_delay <= 60 THEN 4 ELSE 5 END AS b FROM w) GROUP BY b"""),
+    "model_spread": _over_wide(" UNION ALL ".join(
+        f"SELECT '{name}' AS model, {_mean2(col)} AS avg_delay_prob, round(stddev_samp({col}::DOUBLE), 2) AS std_dev FROM w"
+        for name, col in (("Random Forest", "rf_pre_pct"), ("GBT", "gbt_pre_pct"), ("Ensemble", "probability_delay_pre_pct")))),
+    "risk_distribution": _over_wide(f"""
+SELECT delay_risk_in_flight AS risk_level, count(*) AS flight_count,
+       round(100.0 * count(*) / sum(count(*)) OVER (), 1)::DOUBLE AS percentage,
+       {_severity('delay_risk_in_flight')} AS severity
+FROM w GROUP BY delay_risk_in_flight"""),
+    "prediction_summary": _over_long("""
+SELECT count(*) AS total, count(*) FILTER (WHERE flight_phase = 'pre') AS pre_departure,
+       count(*) FILTER (WHERE flight_phase = 'in') AS in_flight, count(*) FILTER (WHERE p > 0.5) AS delayed,
+       count(*) FILTER (WHERE NOT p > 0.5) AS on_time,
+       round(100.0 * count(*) FILTER (WHERE p > 0.5) / count(*), 1)::DOUBLE AS delayed_pct,
+       round(100.0 * count(*) FILTER (WHERE NOT p > 0.5) / count(*), 1)::DOUBLE AS on_time_pct, avg(p) AS avg_probability
+FROM l"""),
+    "risk_by_phase": _over_long(f"""
+SELECT risk_category, flight_phase, count(*) AS prediction_count, round(avg(p * 100), 1) AS avg_delay_prob_pct,
+       {_severity('risk_category', ('High Risk', 'Medium Risk', 'Low Risk'))} AS severity
+FROM (SELECT *, CASE WHEN p >= 0.75 THEN 'High Risk' WHEN p >= 0.5 THEN 'Medium Risk' WHEN p >= 0.25 THEN 'Low Risk'
+                     ELSE 'Very Low Risk' END AS risk_category FROM l)
+GROUP BY 1, 2"""),
 }
