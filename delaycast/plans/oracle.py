@@ -43,6 +43,16 @@ def _over_long(body: str) -> str:
     return f"WITH l AS ({LONG_PREDICTIONS_SQL}) {body}"
 
 
+# (model, label, p) rows of the stored models and the two phase ensembles, both known.
+MODEL_SCORES_SQL = """
+WITH s AS (SELECT DISTINCT * FROM flight_scores),
+e AS (SELECT *, CASE WHEN arrival_delay >= 15 THEN 1.0 WHEN arrival_delay < 15 THEN 0.0 END AS label,
+             (rf_pre + gbt_pre) / 2 AS ens_pre, (rf_in + gbt_in) / 2 AS ens_in FROM s),
+m AS (""" + " UNION ALL ".join(f"SELECT '{c}' AS model, label, {c} AS p FROM e"
+                               for c in ("rf_pre", "gbt_pre", "rf_in", "gbt_in", "ens_pre", "ens_in")) + """)
+SELECT * FROM m WHERE label IS NOT NULL AND p IS NOT NULL
+"""
+
 # The reports' default clock: the UTC date of the latest score.
 AS_OF_DATE_SQL = "(SELECT CAST(max(scored_at) AT TIME ZONE 'UTC' AS DATE) FROM flight_scores)"
 
@@ -196,4 +206,70 @@ SELECT risk_category, flight_phase, count(*) AS prediction_count, round(avg(p *
 FROM (SELECT *, CASE WHEN p >= 0.75 THEN 'High Risk' WHEN p >= 0.5 THEN 'Medium Risk' WHEN p >= 0.25 THEN 'Low Risk'
                      ELSE 'Very Low Risk' END AS risk_category FROM l)
 GROUP BY 1, 2"""),
+    "airline_ranking": _over_wide(f"""
+SELECT airline_name, count(*) AS total_flights, {_mean2('probability_delay_pre_pct')} AS avg_pre_delay_prob,
+       {_mean2('probability_delay_in_pct')} AS avg_in_delay_prob,
+       count(*) FILTER (WHERE delay_risk_in_flight = 'High') AS high_risk_count,
+       round(100.0 * count(*) FILTER (WHERE delay_risk_in_flight = 'High') / count(*), 1)::DOUBLE AS high_risk_pct
+FROM w GROUP BY airline_name HAVING count(*) >= 3"""),
+    "airline_summary": _over_long("""
+SELECT airline_name, count(*) AS total_predictions, count(*) FILTER (WHERE p > 0.5) AS predicted_delays,
+       round(avg(p * 100), 1) AS avg_delay_prob_pct,
+       round(100.0 * count(*) FILTER (WHERE p > 0.5) / count(*), 1)::DOUBLE AS delay_rate_pct
+FROM l GROUP BY airline_name"""),
+    "model_agreement": _over_wide(f"""
+SELECT delay_risk_in_flight AS risk_level, count(*) AS flight_count, {_mean2('rf_in_pct')} AS avg_rf_prediction,
+       {_mean2('gbt_in_pct')} AS avg_gbt_prediction, {_mean2('probability_delay_in_pct')} AS avg_ensemble,
+       {_mean2('abs(rf_in_pct - gbt_in_pct)')} AS avg_model_disagreement, {_severity('delay_risk_in_flight')} AS severity
+FROM w GROUP BY delay_risk_in_flight"""),
+    "recent_by_risk": _over_wide(f"""
+SELECT delay_risk_in_flight AS risk_level, count(*) AS recent_predictions,
+       {_mean2('probability_delay_in_pct')} AS avg_delay_prob, {_severity('delay_risk_in_flight')} AS severity
+FROM w WHERE prediction_timestamp >= (SELECT max(scored_at) FROM flight_scores) - INTERVAL 24 HOUR
+         AND prediction_timestamp <= (SELECT max(scored_at) FROM flight_scores)
+GROUP BY delay_risk_in_flight"""),
+    "airline_risk_stack": _over_wide(f"""
+SELECT airline_name, risk_level, count, severity FROM (
+  SELECT airline_name, delay_risk_in_flight AS risk_level, count(*) AS count,
+         {_severity('delay_risk_in_flight')} AS severity, sum(count(*)) OVER (PARTITION BY airline_name) AS total
+  FROM w GROUP BY airline_name, delay_risk_in_flight) WHERE total >= 3"""),
+    "high_risk_in_flight": _over_wide("""
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY probability_delay_in_pct DESC, prediction_timestamp DESC, airline_code, fl_number,
+                                     flight_date, batch_id) AS rank,
+         airline_name, airline_code || fl_number AS flight_number, route, flight_date,
+         probability_delay_in_pct AS delay_probability, 'High' AS risk_level, dep_delay AS departure_delay_mins,
+         prediction_timestamp
+  FROM w WHERE delay_risk_in_flight = 'High') WHERE rank <= 20"""),
+    "top_routes": _over_wide(f"""
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY {_mean2('probability_delay_in_pct')} DESC NULLS LAST, route) AS rank, route,
+         origin_airport_code, destination_airport_code, count(*) AS flight_count,
+         {_mean2('probability_delay_pre_pct')} AS avg_pre_delay_prob, {_mean2('probability_delay_in_pct')} AS avg_in_delay_prob,
+         round(avg(dep_delay), 1) AS avg_departure_delay_mins
+  FROM w GROUP BY route, origin_airport_code, destination_airport_code HAVING count(*) >= 2) WHERE rank <= 20"""),
+    "route_summary": _over_long("""
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY avg(p * 100) DESC, origin_airport_code, destination_airport_code) AS rank,
+         origin_airport_code || ' → ' || destination_airport_code AS route, count(*) AS total_predictions,
+         round(avg(p * 100), 1) AS avg_delay_prob_pct, count(*) FILTER (WHERE p > 0.5) AS predicted_delays
+  FROM l GROUP BY origin_airport_code, destination_airport_code HAVING count(*) >= 2) WHERE rank <= 20"""),
+    "confusion_matrix": f"""
+WITH m AS ({MODEL_SCORES_SQL}),
+cells AS (SELECT model, label::INT AS actual, CASE WHEN p >= 0.5 THEN 1 ELSE 0 END AS predicted, count(*) AS n
+          FROM m GROUP BY 1, 2, 3),
+grid AS (SELECT model, a.actual, b.predicted FROM (SELECT DISTINCT model FROM m),
+         (VALUES (0), (1)) a(actual), (VALUES (0), (1)) b(predicted))
+SELECT grid.model, grid.actual, grid.predicted, coalesce(cells.n, 0) AS n
+FROM grid LEFT JOIN cells USING (model, actual, predicted)""",
+    "roc_auc": f"""
+WITH m AS ({MODEL_SCORES_SQL}),
+r AS (SELECT model, label, rank() OVER (PARTITION BY model ORDER BY p) + (count(*) OVER (PARTITION BY model, p) - 1) / 2.0 AS rk
+      FROM m)
+SELECT model, count(*) FILTER (WHERE label = 1) AS n_pos, count(*) FILTER (WHERE label = 0) AS n_neg,
+       CASE WHEN count(*) FILTER (WHERE label = 1) > 0 AND count(*) FILTER (WHERE label = 0) > 0 THEN
+         (sum(rk) FILTER (WHERE label = 1)
+          - count(*) FILTER (WHERE label = 1) * (count(*) FILTER (WHERE label = 1) + 1) / 2.0)
+         / (count(*) FILTER (WHERE label = 1) * count(*) FILTER (WHERE label = 0)) END::DOUBLE AS auc
+FROM r GROUP BY model""",
 }
