@@ -67,3 +67,22 @@ def test_local_to_utc_ignores_offset_and_rejects_bad_zones(spark):
 def test_valid_hhmm(spark):
     df = spark.createDataFrame([("2400",), ("25:99",), ("930",), ("abc",), ("2460",), (" 0000 ",), (None,)], "t string")
     assert [r.v for r in df.select(clock.valid_hhmm(F.col("t")).alias("v")).collect()] == [2400, None, 930, None, None, 0, None]
+
+
+def test_feature_layout_and_standardisation(spark):
+    from delaycast.operators import features as fx
+    from delaycast.schemas import FeatureSpec
+    spec = FeatureSpec(numeric=("x",), flags=("f",), categorical=("c",))
+    rows = [(1.0, True, "b"), (2.0, False, "a"), (4.0, False, "b"), (5.0, True, "c")]
+    df = spark.createDataFrame(rows, "x double, f boolean, c string")
+    enc = fx.encoder_pipeline(spec).fit(df)
+    assert fx.slot_names(enc, spec) == ["x", "f", "c=b", "c=a", "c=c", "c=<unseen>"]
+    vec = fx.as_array(enc.transform(df)).select("features").collect()
+    import statistics
+    col0 = [r.features[0] for r in vec]
+    xs = [r[0] for r in rows]
+    want = [(v - statistics.mean(xs)) / statistics.stdev(xs) for v in xs]
+    assert all(abs(a - b) < 1e-12 for a, b in zip(col0, want))
+    assert all(r.features[5] == 0.0 for r in vec)  # the unseen slot is constant on training rows
+    unseen = fx.as_array(enc.transform(spark.createDataFrame([(3.0, False, "zz")], "x double, f boolean, c string")))
+    assert unseen.first().features[5] == 0.0  # constant slot scales to 0 even when set
