@@ -272,4 +272,46 @@ SELECT model, count(*) FILTER (WHERE label = 1) AS n_pos, count(*) FILTER (WHERE
           - count(*) FILTER (WHERE label = 1) * (count(*) FILTER (WHERE label = 1) + 1) / 2.0)
          / (count(*) FILTER (WHERE label = 1) * count(*) FILTER (WHERE label = 0)) END::DOUBLE AS auc
 FROM r GROUP BY model""",
+    "top_routes_pre_departure": _over_wide("""
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY avg(probability_delay_pre_pct::DOUBLE) DESC NULLS LAST, route) AS rank, route,
+         avg(probability_delay_pre_pct::DOUBLE) AS avg_delay_prob, count(*) AS flight_count
+  FROM w GROUP BY route) WHERE rank <= 10"""),
+    "high_risk_pre_departure": _over_wide(f"""
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY probability_delay_pre_pct DESC, prediction_timestamp DESC, airline_code, fl_number,
+                                     flight_date, batch_id) AS rank,
+         airline_name, airline_code || fl_number AS flight_number, route, flight_date,
+         probability_delay_pre_pct AS delay_probability, 'High' AS risk_level, prediction_timestamp
+  FROM w WHERE delay_risk_pre_dep = 'High' AND flight_date >= {AS_OF_DATE_SQL}) WHERE rank <= 20"""),
+    "model_disagreement": _over_wide("""
+SELECT rank, airline_name, flight_number, route, rf_prediction, gbt_prediction, ensemble_prediction, model_disagreement,
+       risk_level FROM (
+  SELECT row_number() OVER (ORDER BY abs(rf_in_pct - gbt_in_pct) DESC, prediction_timestamp DESC, airline_code,
+                                     fl_number, flight_date, batch_id) AS rank,
+         airline_name, airline_code || fl_number AS flight_number, route, rf_in_pct AS rf_prediction,
+         gbt_in_pct AS gbt_prediction, probability_delay_in_pct AS ensemble_prediction,
+         CAST(abs(rf_in_pct - gbt_in_pct) AS DECIMAL(6,2)) AS model_disagreement, delay_risk_in_flight AS risk_level
+  FROM w WHERE abs(rf_in_pct - gbt_in_pct) > 15) WHERE rank <= 20"""),
+    "high_risk_breakdown": _over_wide("""
+SELECT row_number() OVER (ORDER BY probability_delay_in_pct DESC, prediction_timestamp DESC, airline_code, fl_number,
+                                   flight_date, batch_id) AS rank,
+       airline_name, airline_code || fl_number AS flight_number, route, flight_date, rf_in_pct, gbt_in_pct,
+       probability_delay_in_pct AS ensemble, dep_delay
+FROM w WHERE delay_risk_in_flight = 'High'"""),
+    "recent_predictions": _over_wide("""
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY prediction_timestamp DESC, airline_code, fl_number, flight_date, batch_id) AS rank,
+         prediction_timestamp, airline_name, airline_code || fl_number AS flight_number, route,
+         probability_delay_in_pct AS delay_probability, delay_risk_in_flight AS risk_level
+  FROM w WHERE prediction_timestamp >= (SELECT max(scored_at) FROM flight_scores) - INTERVAL 1 HOUR
+           AND prediction_timestamp <= (SELECT max(scored_at) FROM flight_scores)) WHERE rank <= 50"""),
+    "phase_shift": _over_long("""
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY abs(in_flight_prob - pre_departure_prob) DESC, airline_name, fl_number) AS rank,
+         fl_number, airline_name, pre_departure_prob, in_flight_prob, in_flight_prob - pre_departure_prob AS probability_change
+  FROM (SELECT fl_number, airline_name, max(round(p * 100, 1)) FILTER (WHERE flight_phase = 'pre') AS pre_departure_prob,
+               max(round(p * 100, 1)) FILTER (WHERE flight_phase = 'in') AS in_flight_prob
+        FROM l GROUP BY fl_number, airline_name)
+  WHERE pre_departure_prob IS NOT NULL AND in_flight_prob IS NOT NULL) WHERE rank <= 20"""),
 }
