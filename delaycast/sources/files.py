@@ -1,7 +1,9 @@
 """Readers and writers for layers and history tables.
 
-Writes never delete on failure: an overwrite replaces a layer only when the new
-data is complete (Spark's commit protocol), and appends add files.
+Spark's overwrite clears its target before writing, so jobs never overwrite a
+published layer in place: each run writes a new folder and the catalog table
+is then pointed at it (``register_table``).  A failed write leaves the
+previous folder, and the table on it, untouched.  Appends only add files.
 """
 
 from __future__ import annotations
@@ -66,7 +68,7 @@ def read_table(spark: SparkSession, name: str, fallback_path: str | None = None,
 
 
 def write_layer(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> str:
-    """Full overwrite of a layer at ``path``."""
+    """Full overwrite of the folder at ``path``; give it a new folder per run to keep the old one safe."""
     writer = df.write.format(fmt).mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
