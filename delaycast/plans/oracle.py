@@ -332,4 +332,24 @@ gap AS (SELECT d.flight_date, min(abs(d.flight_date - hol.h)) AS g FROM dates d
 SELECT d.flight_date, coalesce(g = 0, false) AS is_holiday, coalesce(g <= 3, false) AS is_near_holiday,
        coalesce(g <= 7, false) AS is_holiday_period
 FROM dates d LEFT JOIN gap USING (flight_date)""",
+    "request_lookup_match": """
+WITH el AS (SELECT row_number() OVER () AS eid, e FROM (SELECT unnest(data) AS e FROM feed_responses) WHERE e IS NOT NULL),
+ids AS (SELECT DISTINCT eid, id FROM (
+          SELECT eid, upper(trim(e.flight.iata)) AS id FROM el UNION ALL SELECT eid, trim(e.flight.number) FROM el)
+        WHERE id IS NOT NULL AND id <> ''),
+texts AS (SELECT eid, e.departure.scheduled AS t FROM el UNION ALL SELECT eid, e.departure.estimated FROM el
+          UNION ALL SELECT eid, e.departure.actual FROM el),
+dates AS (SELECT DISTINCT eid, d FROM (
+            SELECT eid, try_strptime(trim(e.flight_date), '%Y-%m-%d')::DATE AS d FROM el
+            UNION ALL
+            SELECT eid, try_strptime(replace(regexp_extract(trim(t), '^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})', 0), 'T', ' '),
+                                     '%Y-%m-%d %H:%M:%S')::DATE FROM texts)
+          WHERE d IS NOT NULL),
+cand AS (SELECT id, d, count(*) AS n FROM ids JOIN dates USING (eid) GROUP BY id, d),
+req AS (SELECT request_id, upper(regexp_replace(trim(flight_iata), '\s', '', 'g')) AS q,
+               CASE WHEN regexp_full_match(trim(flight_date), '\d{4}-\d{2}-\d{2}')
+                    THEN try_strptime(trim(flight_date), '%Y-%m-%d')::DATE END AS d FROM flight_requests)
+SELECT request_id, CASE WHEN length(q) >= 3 AND req.d IS NOT NULL THEN coalesce(n, 0) > 0 END AS found,
+       CASE WHEN length(q) >= 3 AND req.d IS NOT NULL THEN coalesce(n, 0) END AS matches
+FROM req LEFT JOIN cand ON cand.id = req.q AND cand.d = req.d""",
 }
