@@ -332,7 +332,7 @@ gap AS (SELECT d.flight_date, min(abs(d.flight_date - hol.h)) AS g FROM dates d
 SELECT d.flight_date, coalesce(g = 0, false) AS is_holiday, coalesce(g <= 3, false) AS is_near_holiday,
        coalesce(g <= 7, false) AS is_holiday_period
 FROM dates d LEFT JOIN gap USING (flight_date)""",
-    "request_lookup_match": """
+    "request_lookup_match": r"""
 WITH el AS (SELECT row_number() OVER () AS eid, e FROM (SELECT unnest(data) AS e FROM feed_responses) WHERE e IS NOT NULL),
 ids AS (SELECT DISTINCT eid, id FROM (
           SELECT eid, upper(trim(e.flight.iata)) AS id FROM el UNION ALL SELECT eid, trim(e.flight.number) FROM el)
