@@ -352,4 +352,13 @@ req AS (SELECT request_id, upper(regexp_replace(trim(flight_iata), '\s', '', 'g'
 SELECT request_id, CASE WHEN length(q) >= 3 AND req.d IS NOT NULL THEN coalesce(n, 0) > 0 END AS found,
        CASE WHEN length(q) >= 3 AND req.d IS NOT NULL THEN coalesce(n, 0) END AS matches
 FROM req LEFT JOIN cand ON cand.id = req.q AND cand.d = req.d""",
+    "feed_filter": """
+WITH el AS (SELECT response_id, fetched_at, p - 1 AS position, data[p] AS e
+            FROM feed_responses, LATERAL (SELECT unnest(generate_series(1, len(data))) AS p)
+            WHERE data IS NOT NULL)
+SELECT response_id, position::INT AS position, e.flight_date AS flight_date, e.flight.iata AS flight_iata,
+       upper(trim(e.airline.iata)) AS airline_code, upper(trim(e.departure.iata)) AS origin,
+       upper(trim(e.arrival.iata)) AS dest, e.departure.scheduled AS scheduled
+FROM el WHERE e IS NOT NULL AND upper(trim(e.airline.iata)) = 'NV' AND upper(trim(e.departure.iata)) = 'HBF'
+ORDER BY fetched_at, response_id, position LIMIT 100""",
 }
