@@ -43,6 +43,26 @@ def _over_long(body: str) -> str:
     return f"WITH l AS ({LONG_PREDICTIONS_SQL}) {body}"
 
 
+# Federal holidays over the history years plus one each side, with 0-3 and 0-7 day neighbourhoods.
+HOLIDAY_CALENDAR_SQL = """
+WITH span AS (SELECT year(min(FL_DATE)) - 1 AS lo, year(max(FL_DATE)) + 1 AS hi FROM flight_records),
+years AS (SELECT unnest(generate_series((SELECT lo FROM span) - 1, (SELECT hi FROM span) + 1)) AS y),
+fixed AS (SELECT make_date(y, m, d) AS h FROM years, (VALUES (1, 1, 0), (6, 19, 2021), (7, 4, 0), (11, 11, 0), (12, 25, 0)) f(m, d, since)
+          WHERE y >= since),
+observed AS (SELECT h FROM fixed
+             UNION ALL SELECT CASE dayofweek(h) WHEN 6 THEN h - 1 ELSE h + 1 END FROM fixed WHERE dayofweek(h) IN (0, 6)),
+floating AS (SELECT make_date(y, m, 1) + CAST((wd - dayofweek(make_date(y, m, 1)) + 7) % 7 + 7 * (n - 1) AS INTEGER) AS h
+             FROM years, (VALUES (1, 1, 3), (2, 1, 3), (9, 1, 1), (10, 1, 2), (11, 4, 4)) f(m, wd, n)
+             UNION ALL SELECT make_date(y, 5, 31) - CAST((dayofweek(make_date(y, 5, 31)) + 6) % 7 AS INTEGER) FROM years),
+hol AS (SELECT DISTINCT h FROM (SELECT h FROM observed UNION ALL SELECT h FROM floating)),
+dates AS (SELECT CAST(unnest(generate_series(make_date((SELECT lo FROM span), 1, 1)::TIMESTAMP,
+                                             make_date((SELECT hi FROM span), 12, 31)::TIMESTAMP, INTERVAL 1 DAY)) AS DATE) AS flight_date),
+gap AS (SELECT d.flight_date, min(abs(d.flight_date - hol.h)) AS g FROM dates d JOIN hol ON abs(d.flight_date - hol.h) <= 7
+        GROUP BY d.flight_date)
+SELECT d.flight_date, coalesce(g = 0, false) AS is_holiday, coalesce(g <= 3, false) AS is_near_holiday,
+       coalesce(g <= 7, false) AS is_holiday_period
+FROM dates d LEFT JOIN gap USING (flight_date)"""
+
 # (model, label, p) rows of the stored models and the two phase ensembles, both known.
 MODEL_SCORES_SQL = """
 WITH s AS (SELECT DISTINCT * FROM flight_scores),
@@ -314,24 +334,7 @@ SELECT * FROM (
                max(round(p * 100, 1)) FILTER (WHERE flight_phase = 'in') AS in_flight_prob
         FROM l GROUP BY fl_number, airline_name)
   WHERE pre_departure_prob IS NOT NULL AND in_flight_prob IS NOT NULL) WHERE rank <= 20"""),
-    "holiday_calendar": """
-WITH span AS (SELECT year(min(FL_DATE)) - 1 AS lo, year(max(FL_DATE)) + 1 AS hi FROM flight_records),
-years AS (SELECT unnest(generate_series((SELECT lo FROM span) - 1, (SELECT hi FROM span) + 1)) AS y),
-fixed AS (SELECT make_date(y, m, d) AS h FROM years, (VALUES (1, 1, 0), (6, 19, 2021), (7, 4, 0), (11, 11, 0), (12, 25, 0)) f(m, d, since)
-          WHERE y >= since),
-observed AS (SELECT h FROM fixed
-             UNION ALL SELECT CASE dayofweek(h) WHEN 6 THEN h - 1 ELSE h + 1 END FROM fixed WHERE dayofweek(h) IN (0, 6)),
-floating AS (SELECT make_date(y, m, 1) + CAST((wd - dayofweek(make_date(y, m, 1)) + 7) % 7 + 7 * (n - 1) AS INTEGER) AS h
-             FROM years, (VALUES (1, 1, 3), (2, 1, 3), (9, 1, 1), (10, 1, 2), (11, 4, 4)) f(m, wd, n)
-             UNION ALL SELECT make_date(y, 5, 31) - CAST((dayofweek(make_date(y, 5, 31)) + 6) % 7 AS INTEGER) FROM years),
-hol AS (SELECT DISTINCT h FROM (SELECT h FROM observed UNION ALL SELECT h FROM floating)),
-dates AS (SELECT CAST(unnest(generate_series(make_date((SELECT lo FROM span), 1, 1)::TIMESTAMP,
-                                             make_date((SELECT hi FROM span), 12, 31)::TIMESTAMP, INTERVAL 1 DAY)) AS DATE) AS flight_date),
-gap AS (SELECT d.flight_date, min(abs(d.flight_date - hol.h)) AS g FROM dates d JOIN hol ON abs(d.flight_date - hol.h) <= 7
-        GROUP BY d.flight_date)
-SELECT d.flight_date, coalesce(g = 0, false) AS is_holiday, coalesce(g <= 3, false) AS is_near_holiday,
-       coalesce(g <= 7, false) AS is_holiday_period
-FROM dates d LEFT JOIN gap USING (flight_date)""",
+    "holiday_calendar": HOLIDAY_CALENDAR_SQL,
     "request_lookup_match": r"""
 WITH el AS (SELECT row_number() OVER () AS eid, e FROM (SELECT unnest(data) AS e FROM feed_responses) WHERE e IS NOT NULL),
 ids AS (SELECT DISTINCT eid, id FROM (
@@ -361,4 +364,14 @@ SELECT response_id, position::INT AS position, e.flight_date AS flight_date, e.f
        upper(trim(e.arrival.iata)) AS dest, e.departure.scheduled AS scheduled
 FROM el WHERE e IS NOT NULL AND upper(trim(e.airline.iata)) = 'NV' AND upper(trim(e.departure.iata)) = 'HBF'
 ORDER BY fetched_at, response_id, position LIMIT 100""",
+    "calendar_shares": f"""
+WITH cal AS ({HOLIDAY_CALENDAR_SQL}),
+s AS (SELECT c.flight_date, dayofweek(c.flight_date) IN (0, 6) AS is_weekend, coalesce(cal.is_holiday, false) AS is_holiday,
+             coalesce(cal.is_near_holiday, false) AS is_near_holiday
+      FROM ({SILVER_CORE_SQL}) c LEFT JOIN cal USING (flight_date))
+SELECT 'is_weekend' AS flag, count(*) FILTER (WHERE is_weekend) AS flights,
+       round(100.0 * count(*) FILTER (WHERE is_weekend) / count(*), 2)::DOUBLE AS pct FROM s
+UNION ALL SELECT 'is_holiday', count(*) FILTER (WHERE is_holiday), round(100.0 * count(*) FILTER (WHERE is_holiday) / count(*), 2)::DOUBLE FROM s
+UNION ALL SELECT 'is_near_holiday', count(*) FILTER (WHERE is_near_holiday),
+       round(100.0 * count(*) FILTER (WHERE is_near_holiday) / count(*), 2)::DOUBLE FROM s""",
 }
