@@ -374,4 +374,19 @@ SELECT 'is_weekend' AS flag, count(*) FILTER (WHERE is_weekend) AS flights,
 UNION ALL SELECT 'is_holiday', count(*) FILTER (WHERE is_holiday), round(100.0 * count(*) FILTER (WHERE is_holiday) / count(*), 2)::DOUBLE FROM s
 UNION ALL SELECT 'is_near_holiday', count(*) FILTER (WHERE is_near_holiday),
        round(100.0 * count(*) FILTER (WHERE is_near_holiday) / count(*), 2)::DOUBLE FROM s""",
+    "silver_build": f"""
+WITH cal AS ({HOLIDAY_CALENDAR_SQL})
+SELECT AIRLINE AS airline_name, upper(trim(AIRLINE_CODE)) AS airline_code, FL_NUMBER AS fl_number,
+       upper(trim(ORIGIN)) AS origin_airport_code, upper(trim(DEST)) AS destination_airport_code, FL_DATE AS flight_date,
+       month(FL_DATE) AS flight_month, year(FL_DATE) AS flight_year, CRS_DEP_TIME AS crs_dep_time,
+       CRS_ARR_TIME AS crs_arr_time, CRS_ELAPSED_TIME AS crs_elapsed_time, DEP_DELAY AS dep_delay,
+       CASE WHEN lower(ARR_DELAY::VARCHAR) = 'nan' THEN NULL ELSE ARR_DELAY END AS arrival_delay, DISTANCE AS distance,
+       dayofweek(FL_DATE) + 1 AS day_of_week, weekofyear(FL_DATE) AS week_of_year, day(FL_DATE) AS day_of_month,
+       quarter(FL_DATE) AS quarter,
+       CASE WHEN month(FL_DATE) IN (12, 1, 2) THEN 'Winter' WHEN month(FL_DATE) IN (3, 4, 5) THEN 'Spring'
+            WHEN month(FL_DATE) IN (6, 7, 8) THEN 'Summer' ELSE 'Fall' END AS season,
+       dayofweek(FL_DATE) IN (0, 6) AS is_weekend, coalesce(cal.is_holiday, false) AS is_holiday,
+       coalesce(cal.is_near_holiday, false) AS is_near_holiday, coalesce(cal.is_holiday_period, false) AS is_holiday_period
+FROM flight_records LEFT JOIN cal ON cal.flight_date = FL_DATE
+WHERE FL_DATE IS NOT NULL AND year(FL_DATE) <> 2020""",
 }
