@@ -63,6 +63,23 @@ SELECT d.flight_date, coalesce(g = 0, false) AS is_holiday, coalesce(g <= 3, fal
        coalesce(g <= 7, false) AS is_holiday_period
 FROM dates d LEFT JOIN gap USING (flight_date)"""
 
+# The 23-column Silver table over the raw flight file.
+SILVER_SQL = f"""
+WITH cal AS ({HOLIDAY_CALENDAR_SQL})
+SELECT AIRLINE AS airline_name, upper(trim(AIRLINE_CODE)) AS airline_code, FL_NUMBER AS fl_number,
+       upper(trim(ORIGIN)) AS origin_airport_code, upper(trim(DEST)) AS destination_airport_code, FL_DATE AS flight_date,
+       month(FL_DATE) AS flight_month, year(FL_DATE) AS flight_year, CRS_DEP_TIME AS crs_dep_time,
+       CRS_ARR_TIME AS crs_arr_time, CRS_ELAPSED_TIME AS crs_elapsed_time, DEP_DELAY AS dep_delay,
+       CASE WHEN lower(ARR_DELAY::VARCHAR) = 'nan' THEN NULL ELSE ARR_DELAY END AS arrival_delay, DISTANCE AS distance,
+       dayofweek(FL_DATE) + 1 AS day_of_week, weekofyear(FL_DATE) AS week_of_year, day(FL_DATE) AS day_of_month,
+       quarter(FL_DATE) AS quarter,
+       CASE WHEN month(FL_DATE) IN (12, 1, 2) THEN 'Winter' WHEN month(FL_DATE) IN (3, 4, 5) THEN 'Spring'
+            WHEN month(FL_DATE) IN (6, 7, 8) THEN 'Summer' ELSE 'Fall' END AS season,
+       dayofweek(FL_DATE) IN (0, 6) AS is_weekend, coalesce(cal.is_holiday, false) AS is_holiday,
+       coalesce(cal.is_near_holiday, false) AS is_near_holiday, coalesce(cal.is_holiday_period, false) AS is_holiday_period
+FROM flight_records LEFT JOIN cal ON cal.flight_date = FL_DATE
+WHERE FL_DATE IS NOT NULL AND year(FL_DATE) <> 2020"""
+
 # (model, label, p) rows of the stored models and the two phase ensembles, both known.
 MODEL_SCORES_SQL = """
 WITH s AS (SELECT DISTINCT * FROM flight_scores),
@@ -374,19 +391,11 @@ SELECT 'is_weekend' AS flag, count(*) FILTER (WHERE is_weekend) AS flights,
 UNION ALL SELECT 'is_holiday', count(*) FILTER (WHERE is_holiday), round(100.0 * count(*) FILTER (WHERE is_holiday) / count(*), 2)::DOUBLE FROM s
 UNION ALL SELECT 'is_near_holiday', count(*) FILTER (WHERE is_near_holiday),
        round(100.0 * count(*) FILTER (WHERE is_near_holiday) / count(*), 2)::DOUBLE FROM s""",
-    "silver_build": f"""
-WITH cal AS ({HOLIDAY_CALENDAR_SQL})
-SELECT AIRLINE AS airline_name, upper(trim(AIRLINE_CODE)) AS airline_code, FL_NUMBER AS fl_number,
-       upper(trim(ORIGIN)) AS origin_airport_code, upper(trim(DEST)) AS destination_airport_code, FL_DATE AS flight_date,
-       month(FL_DATE) AS flight_month, year(FL_DATE) AS flight_year, CRS_DEP_TIME AS crs_dep_time,
-       CRS_ARR_TIME AS crs_arr_time, CRS_ELAPSED_TIME AS crs_elapsed_time, DEP_DELAY AS dep_delay,
-       CASE WHEN lower(ARR_DELAY::VARCHAR) = 'nan' THEN NULL ELSE ARR_DELAY END AS arrival_delay, DISTANCE AS distance,
-       dayofweek(FL_DATE) + 1 AS day_of_week, weekofyear(FL_DATE) AS week_of_year, day(FL_DATE) AS day_of_month,
-       quarter(FL_DATE) AS quarter,
-       CASE WHEN month(FL_DATE) IN (12, 1, 2) THEN 'Winter' WHEN month(FL_DATE) IN (3, 4, 5) THEN 'Spring'
-            WHEN month(FL_DATE) IN (6, 7, 8) THEN 'Summer' ELSE 'Fall' END AS season,
-       dayofweek(FL_DATE) IN (0, 6) AS is_weekend, coalesce(cal.is_holiday, false) AS is_holiday,
-       coalesce(cal.is_near_holiday, false) AS is_near_holiday, coalesce(cal.is_holiday_period, false) AS is_holiday_period
-FROM flight_records LEFT JOIN cal ON cal.flight_date = FL_DATE
-WHERE FL_DATE IS NOT NULL AND year(FL_DATE) <> 2020""",
+    "silver_build": SILVER_SQL,
+    "gold_training_rows": f"""
+WITH f AS (SELECT coalesce(airline_name, 'UNKNOWN') AS airline_name, coalesce(airline_code, 'UNKNOWN') AS airline_code, coalesce(origin_airport_code, 'UNKNOWN') AS origin_airport_code, coalesce(destination_airport_code, 'UNKNOWN') AS destination_airport_code, coalesce(season, 'UNKNOWN') AS season, coalesce(flight_month, 0) AS flight_month, coalesce(flight_year, 0) AS flight_year, coalesce(day_of_week, 0) AS day_of_week, coalesce(week_of_year, 0) AS week_of_year, coalesce(day_of_month, 0) AS day_of_month, coalesce(quarter, 0) AS quarter, coalesce(fl_number, 0) AS fl_number, CASE WHEN crs_elapsed_time IS NULL OR lower(crs_elapsed_time::VARCHAR) = 'nan' THEN 0 ELSE crs_elapsed_time END AS crs_elapsed_time, CASE WHEN distance IS NULL OR lower(distance::VARCHAR) = 'nan' THEN 0 ELSE distance END AS distance, CASE WHEN dep_delay IS NULL OR lower(dep_delay::VARCHAR) = 'nan' THEN 0 ELSE dep_delay END AS dep_delay, coalesce(crs_dep_time, 0) // 100 AS dep_hour, coalesce(crs_arr_time, 0) // 100 AS arr_hour, is_weekend, is_holiday, is_near_holiday, is_holiday_period, CASE WHEN arrival_delay >= 15 THEN 1.0 ELSE 0.0 END::DOUBLE AS label
+           FROM ({SILVER_SQL}) WHERE arrival_delay IS NOT NULL)
+SELECT 'in_flight' AS phase, airline_name, airline_code, origin_airport_code, destination_airport_code, season, flight_month, flight_year, day_of_week, week_of_year, day_of_month, quarter, fl_number, crs_elapsed_time, distance, dep_delay, dep_hour, arr_hour, is_weekend, is_holiday, is_near_holiday, is_holiday_period, label FROM f
+UNION ALL
+SELECT 'pre_departure' AS phase, airline_name, airline_code, origin_airport_code, destination_airport_code, season, flight_month, flight_year, day_of_week, week_of_year, day_of_month, quarter, fl_number, crs_elapsed_time, distance, NULL::DOUBLE AS dep_delay, dep_hour, arr_hour, is_weekend, is_holiday, is_near_holiday, is_holiday_period, label FROM f""",
 }
