@@ -398,4 +398,14 @@ WITH f AS (SELECT coalesce(airline_name, 'UNKNOWN') AS airline_name, coalesce(ai
 SELECT 'in_flight' AS phase, airline_name, airline_code, origin_airport_code, destination_airport_code, season, flight_month, flight_year, day_of_week, week_of_year, day_of_month, quarter, fl_number, crs_elapsed_time, distance, dep_delay, dep_hour, arr_hour, is_weekend, is_holiday, is_near_holiday, is_holiday_period, label FROM f
 UNION ALL
 SELECT 'pre_departure' AS phase, airline_name, airline_code, origin_airport_code, destination_airport_code, season, flight_month, flight_year, day_of_week, week_of_year, day_of_month, quarter, fl_number, crs_elapsed_time, distance, NULL::DOUBLE AS dep_delay, dep_hour, arr_hour, is_weekend, is_holiday, is_near_holiday, is_holiday_period, label FROM f""",
+    "bronze_ingest": "SELECT *, TIMESTAMP '2026-04-01 00:00:00' AS bronze_ingestion_timestamp FROM flight_records",
+    "airline_name_lookup": """
+WITH el AS (SELECT unnest(data) AS e FROM feed_responses WHERE data IS NOT NULL),
+codes AS (SELECT DISTINCT coalesce(nullif(upper(trim(e.airline.iata)), ''),
+                                   nullif(upper(trim(substr(trim(e.flight.iata), 1, 2))), ''), 'UNKNOWN') AS airline_code
+          FROM el WHERE e IS NOT NULL),
+names AS (SELECT upper(trim(AIRLINE_CODE)) AS airline_code, min(AIRLINE) AS history_name FROM flight_records
+          WHERE AIRLINE IS NOT NULL GROUP BY 1)
+SELECT airline_code, coalesce(history_name, airline_code) AS airline_name, history_name IS NOT NULL AS from_history
+FROM codes LEFT JOIN names USING (airline_code)""",
 }
