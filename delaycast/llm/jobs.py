@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 import os
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaycast.llm.contamination import contamination
+from delaycast.llm.languages import languages
 from delaycast.llm.mixing import mix
 from delaycast.llm.near_copies import near_copies
+from delaycast.llm.near_vectors import near_vectors
+from delaycast.llm.personal_data import KINDS, labelled_windows, personal_data, train_tagger
+from delaycast.llm.repeats import repeats
 from delaycast.llm.token_files import token_files
 from delaycast.llm.toxicity import toxicity
-from delaycast.session import table_path
+from delaycast.llm.web_archives import read_archives, write_archives
+from delaycast.session import table_path, work_path
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -24,6 +30,21 @@ def _remainder(n: int):
     return F.crc32(F.col("doc_id").cast("string")) % n
 
 
+def page_archives(spark: SparkSession, tables: str) -> DataFrame:
+    """Write all pages to web archives that store equal payloads once, and read the records back."""
+    folder = work_path(spark, "web-archives")
+    write_archives(_table(spark, tables, "pages"), folder, f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}")
+    return read_archives(spark, folder).drop("url", "html")
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The language of each document; a quarter of the documents is held out to test the predictions."""
+    docs = _table(spark, tables, "documents")
+    held_out = _remainder(4) == 2
+    found = languages(docs, docs.where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def benchmark_overlap(spark: SparkSession, tables: str) -> DataFrame:
     """Words of each document that also stand in benchmark items, and the items' ids as a digest."""
     found = contamination(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
@@ -54,3 +75,26 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     """How many words of each document a mix by source weights takes."""
     mixed = mix(_table(spark, tables, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def _listed(spans: str):
+    """Spans as text: kind:start:end, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Personal data in each document: counts and a digest of what rules find, and all spans with the tagger's."""
+    docs = _table(spark, tables, "documents")
+    found = personal_data(docs, train_tagger(labelled_windows(docs)))
+    counts = [F.expr(f"size(filter(ruled, s -> s.kind = '{kind}'))").cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(_listed("ruled"), 256).alias("base_sha256"), _listed("spans").alias("spans"))
+
+
+def near_vector_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Links and groups of embedding vectors with a cosine of at least 0.9."""
+    return near_vectors(_table(spark, tables, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Passages of at least 50 words in each document that occur elsewhere too."""
+    return repeats(_table(spark, tables, "documents"))

@@ -176,9 +176,10 @@ def _sample(docs: DataFrame, labels: DataFrame, bound: int) -> DataFrame:
 
 def _choose_voters(has: np.ndarray, toxic: np.ndarray) -> list[int]:
     """Columns that toxic texts have and clean ones hardly do, so that most toxic texts get several votes."""
-    need, against, chosen = toxic.astype(np.float64), 5.0 * has[toxic == 0].sum(0), []
+    has, clean = has[toxic == 1], has[toxic == 0]
+    need, against, chosen = np.ones(len(has), np.float32), 5.0 * clean.sum(0), []
     while len(chosen) < LEARNED_VOTERS:
-        gain = need @ has - against
+        gain = np.array([need[column > 0].sum() for column in has.T]) - against
         gain[chosen] = -1
         best = int(gain.argmax()) if len(gain) else -1
         if best < 0 or gain[best] < 3:
@@ -190,14 +191,17 @@ def _choose_voters(has: np.ndarray, toxic: np.ndarray) -> list[int]:
 
 def _fit_linear(has: np.ndarray, target: np.ndarray, weight: np.ndarray, ridge: float = 1.0) -> np.ndarray:
     """Logistic regression with a ridge by Newton steps; the last weight is the intercept."""
-    x = np.hstack([has, np.ones((len(has), 1))])
-    penalty = np.full(x.shape[1], ridge)
+    penalty = np.full(has.shape[1] + 1, ridge)
     penalty[-1] = 1e-3
-    w = np.zeros(x.shape[1])
+    w = np.zeros(len(penalty))
     for _ in range(12):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (weight * (target - p)) - penalty * w
-        curve = (x * (weight * np.maximum(p * (1 - p), 1e-4))[:, None]).T @ x + np.diag(penalty)
+        slope, curve = -penalty * w, np.diag(penalty)
+        for at in range(0, len(has), 1000):  # in blocks, as products need eight times the matrix's memory
+            part = slice(at, at + 1000)
+            x = np.hstack([has[part], np.ones((len(has[part]), 1))])
+            p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+            slope += x.T @ (weight[part] * (target[part] - p))
+            curve += (x * (weight[part] * np.maximum(p * (1 - p), 1e-4))[:, None]).T @ x
         w += np.clip(np.linalg.solve(curve, slope), -4, 4)
     return w
 
@@ -243,19 +247,18 @@ def toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFr
     strength = F.abs(p - q) / F.sqrt(both * (1 - both) + 1 / (n_toxic + n_clean))
     features = [r.feature for r in seen.where("t + c >= 3").orderBy(strength.desc(), "feature").limit(FEATURES).collect()]
 
-    place = {h: i for i, h in enumerate(features)}
     known = F.array_intersect("features", F.array(*map(F.lit, features)).cast("array<long>"))
     drawn = stored(drawn.select("doc_id", "toxic", known.alias("features")), "labelled-sample")
-    rows = drawn.collect()
-    has, toxic = np.zeros((len(rows), len(features))), np.array([r.toxic for r in rows])
-    for i, r in enumerate(rows):
-        has[i, [place[h] for h in r.features]] = 1
+    rows = drawn.orderBy("doc_id").toArrow().combine_chunks()
+    toxic, lists = rows.column("toxic").to_numpy(), rows.column("features").combine_chunks()
+    order = np.argsort(features)
+    has = np.zeros((len(rows), len(features)), dtype=np.uint8)
+    has[np.repeat(np.arange(len(rows)), np.diff(lists.offsets)), order[np.searchsorted(features, lists.values, sorter=order)]] = 1
 
     learned = [features[i] for i in _choose_voters(has, toxic)]
     votes = stored(_votes(docs, learned), "votes")
-    own = dict(votes.join(drawn.select("doc_id"), "doc_id", "left_semi").collect())
-    voters = len(LEXICONS) + PATTERNS + len(learned)
-    own = _bits(np.array([own[r.doc_id] for r in rows], dtype=np.int64), voters)
+    own = votes.join(drawn.select("doc_id"), "doc_id", "left_semi").orderBy("doc_id").toArrow().column("votes").to_numpy()
+    own = _bits(own, len(LEXICONS) + PATTERNS + len(learned))
     share = labels.where("toxic in (0, 1)").agg(F.avg("toxic")).first()[0]
     model = _fit_label_model(votes, LabelModel(own, toxic, min(max(share, 1e-4), 0.5)))
     weight = np.where(toxic == 1, share / n_toxic, (1 - share) / n_clean) * len(rows)
