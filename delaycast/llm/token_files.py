@@ -20,6 +20,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,8 @@ from delaycast.session import work_path
 
 #: A space before another character than white space always begins a token, so texts can be cut there.
 SPACE, OTHER_SPACE = re.compile(r" (?=\S)"), re.compile(r" (?!\S)")
-REMEMBERED = 1_000_000  # pieces, about 200 MB
+#: Pieces to remember, about 150 bytes each; longer ones hardly come again.
+REMEMBERED, SHORT = 500_000, 12
 
 
 class Encoder:
@@ -46,18 +48,25 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(tokenizer)
         self.tokenizer.encode_special_tokens = True  # names of special tokens in a text are plain text
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}  # by the piece without the space before it
+
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        flat = np.fromiter(chain.from_iterable(ids), dtype=self.kind).tobytes()
+        ends = [0, *accumulate(len(i) * self.kind.itemsize for i in ids)]
+        return [flat[a:b] for a, b in pairwise(ends)]
 
     def encode(self, text: str) -> bytes:
-        pieces = SPACE.split(text) if OTHER_SPACE.search(text) else text.split(" ")
-        pieces[1:] = [" " + p for p in pieces[1:]]
-        new = list(set(pieces).difference(self.known))
+        first, *pieces = SPACE.split(text) if OTHER_SPACE.search(text) else text.split(" ")
+        found = list(map(self.known.get, pieces))
+        new = list({p for p, ids in zip(pieces, found, strict=True) if ids is None}) if None in found else []
+        start, *ids = self._encode_pieces([first, *(" " + p for p in new)])
         if new:
-            if len(self.known) + len(new) > REMEMBERED:
-                self.known, new = {}, list(set(pieces))
-            found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.known.update((p, np.array(e.ids, dtype=self.kind).tobytes()) for p, e in zip(new, found, strict=True))
-        return b"".join(map(self.known.__getitem__, pieces))
+            own = dict(zip(new, ids, strict=True))
+            found = [own[p] if ids is None else ids for p, ids in zip(pieces, found, strict=True)]
+            if len(self.known) < REMEMBERED:  # frequent pieces come early
+                self.known.update((p, ids) for p, ids in own.items() if len(p) <= SHORT)
+        return start + b"".join(found)
 
 
 @lru_cache(maxsize=1)

@@ -19,7 +19,7 @@ LETTERS_AND_DIGITS = ((BYTES >= 48) & (BYTES <= 57)) | ((BYTES >= 65) & (BYTES <
 #: Words between white space: all but space and the control characters 9 to 13.
 BETWEEN_SPACES = ~((BYTES == 32) | ((BYTES >= 9) & (BYTES <= 13)))
 
-BLOCK = 1 << 21  # bytes hashed at a time
+BLOCK = 1 << 20  # bytes hashed at a time
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -143,7 +143,7 @@ def shingles(words: Words, k: int) -> list[np.ndarray]:
     return out
 
 
-def slices(batch: pa.RecordBatch, text: str, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, text: str, limit: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that the texts of a part fill at most ``limit`` bytes, or are one text."""
     _, offsets = text_bytes(batch.column(text))
     first = 0
