@@ -2,25 +2,19 @@
 
 from __future__ import annotations
 
-import re
 import zoneinfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# IANA region zones accepted by both Python's and Java's zone databases; offsets and
-# made-up names are rejected before they reach Spark, where an unknown zone raises.
-_ZONE_PATTERN = re.compile(r"^(Africa|America|Antarctica|Asia|Atlantic|Australia|Europe|Indian|Pacific)/[A-Za-z0-9_+\-/]+$")
-VALID_ZONES = sorted(z for z in zoneinfo.available_timezones() if _ZONE_PATTERN.match(z)) + ["UTC"]
+#: Zone names, for sessions whose JVM can't be asked; offsets such as "+05:00" aren't among them.
+VALID_ZONES = sorted(zoneinfo.available_timezones() - {"Factory", "localtime", "posixrules"} | {"UTC"})
 
 
 def known_zones(spark=None) -> list[str]:
-    """VALID_ZONES, narrowed to the zones the session's JVM knows when it can be asked."""
+    """The zone names that the session's JVM knows; others would make Spark fail."""
     jvm = getattr(spark, "_jvm", None) if spark is not None else None
-    if jvm is None:
-        return VALID_ZONES
-    java_ids = set(jvm.java.time.ZoneId.getAvailableZoneIds())
-    return [z for z in VALID_ZONES if z in java_ids]
+    return VALID_ZONES if jvm is None else sorted(jvm.java.time.ZoneId.getAvailableZoneIds())
 
 
 def valid_zone(zone: Column, zones: list[str] | None = None) -> Column:

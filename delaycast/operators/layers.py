@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,7 +60,10 @@ def standardize(df: DataFrame) -> DataFrame:
 
 def exclude_years(df: DataFrame, years=(2020,), date_col: str = "FL_DATE") -> DataFrame:
     """Rows with a known date outside ``years``; NULL dates are dropped too."""
-    return df.where(F.col(date_col).isNotNull() & ~F.year(date_col).isin(*years))
+    kept = F.col(date_col).isNotNull()
+    for year in years:  # ranges of dates reach the Parquet scan, year() doesn't
+        kept &= (F.col(date_col) < date(year, 1, 1)) | (F.col(date_col) >= date(year + 1, 1, 1))
+    return df.where(kept)
 
 
 def with_calendar(df: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -149,11 +154,12 @@ def route_stats(silver: DataFrame) -> DataFrame:
 def airline_names(raw: DataFrame) -> DataFrame:
     """The smallest history name seen for each trimmed, upper-cased airline code.
 
-    Two-letter codes bound this table to a few thousand rows.
+    Two-letter codes bound this table to a few thousand rows.  A code has few
+    names, and a set of them needs no sort of the history, unlike a minimum of texts.
     """
     return (raw.where(F.col("AIRLINE").isNotNull())
             .groupBy(clean_code(F.col("AIRLINE_CODE")).alias("airline_code"))
-            .agg(F.min("AIRLINE").alias("history_name")))
+            .agg(F.array_min(F.collect_set("AIRLINE")).alias("history_name")))
 
 
 def resolve_airline_name(df: DataFrame, names: DataFrame, code_col: str = "airline_code",

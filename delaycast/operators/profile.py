@@ -95,18 +95,18 @@ def top_destinations(raw: DataFrame, k: int = 20) -> DataFrame:
 def sample_rows(df: DataFrame, n: int = 50000, seed: int = 42) -> DataFrame:
     """Exactly ``min(n, rows)`` rows without replacement, each row equally likely.
 
-    Every row draws a uniform key from ``rand(seed)``; the sample is the ``n``
-    smallest keys.  To keep the final sort small, rows are first cut at a key
+    A row's key is a hash of the seed and all its values, so it doesn't depend on how
+    the input is split; the sample is the ``n`` smallest keys.  To keep the final sort small, rows are first cut at a key
     bound that keeps ``n`` rows with overwhelming probability; the bound is
     dropped (and the whole input sorted) in the rare case it keeps too few.
     """
-    keyed = df.withColumn("_key", F.rand(seed))
+    keyed = df.withColumn("_key", F.xxhash64(F.lit(seed), *df.columns))
     total = keyed.count()
     if total <= n:
         return keyed.drop("_key")
     margin = 10 * math.sqrt(n) + 100
     bound = min(1.0, (n + margin) / total)
-    cut = keyed.where(F.col("_key") < bound)
+    cut = keyed.where(F.col("_key") < int(bound * 2**64) - 2**63) if bound < 1.0 else keyed
     if bound < 1.0 and cut.count() < n:
         cut = keyed
     return cut.orderBy("_key").limit(n).drop("_key")

@@ -4,7 +4,7 @@ For one original flight, an alternative's score is
 ``original_pct - alt_pct + bonus(alt band)``.  The original's part is a constant,
 so every original on a route-day ranks the candidates in the same order
 (``bonus - alt_pct`` descending, then airline code and flight number), and the
-eligible ones (``alt_pct < original_pct - min_gain``) form a prefix of that order:
+eligible ones (``original_pct - alt_pct > min_gain``) form a prefix of that order:
 a lower band never has a higher percentage.  The k best alternatives of any
 original are therefore the eligible ones among the route-day's k leaders.  The
 job ranks each route-day once (a per-group top-k that Spark limits before the
@@ -53,7 +53,8 @@ def recommend_alternatives(wide: DataFrame, as_of, min_gain: float = 10.0, k: in
         F.col("dep_delay").alias("original_dep_delay"),
     )
     order = [F.col("_alt_key").desc(), F.col("alternative_airline_code").asc(), F.col("alternative_flight").asc()]
-    eligible = F.col("alternative_delay_prob") < F.col("original_delay_prob") - F.lit(min_gain)
+    # Percentages are decimals; in floating point a gain of exactly min_gain could pass.
+    eligible = F.col("original_delay_prob") - F.col("alternative_delay_prob") > F.lit(min_gain).cast("decimal(7,4)")
     leaders = (candidates
                .withColumn("recommendation_rank", F.row_number().over(Window.partitionBy(*ROUTE_DAY).orderBy(*order)))
                .where(F.col("recommendation_rank") <= k))

@@ -20,7 +20,7 @@ from delaycast.operators.recommend import recommend_alternatives as recommend
 from delaycast.operators.scoring import predictions_long as to_long, predictions_wide as to_wide, scored_wide
 from delaycast.plans import reports
 from delaycast.schemas import (FEED_SCHEMA, LIVE_AUDIT_COLUMNS, RAW_FLIGHT_SCHEMA, REQUIRED_FEATURES,
-                               SILVER_COLUMNS, SILVER_SCHEMA)
+                               SILVER_COLUMNS, SILVER_SCHEMA, WIDE_COLUMNS)
 from delaycast.session import table_path, use_utc, work_path
 from delaycast.sources import files
 
@@ -472,28 +472,31 @@ def train_test_split(spark, tables_dir, test_ratio=0.2, seed=42):
     return fx.with_split(_gold_in_flight(spark, tables_dir), test_ratio, seed)
 
 
-def _digest(text: str) -> str:
-    import hashlib
-    return hashlib.sha1(text.encode()).hexdigest()[:12]
+def _fingerprint(df: DataFrame) -> str:
+    """Tells whether a table has changed, whatever the order and files of its rows."""
+    hashed = F.xxhash64(*df.columns)
+    n, a, b = df.agg(F.count("*"), F.bit_xor(hashed), F.sum(hashed.cast("decimal(38,0)"))).first()
+    return f"{n}-{(a or 0) & (1 << 64) - 1:016x}-{int(b or 0) & (1 << 64) - 1:016x}"
 
 
 def experiment_bundle(spark, tables_dir, **kw):
-    """The stored bundle and run table of this folder of tables, trained on first use."""
+    """The stored bundle and run table for the flight history as it is now, trained on first use."""
     from delaycast.operators.training import Bundle, run_experiments
-    path = work_path(spark, f"bundle-{_digest(tables_dir)}", fresh=False)
+    run_id = _fingerprint(raw_flights(spark, tables_dir))
+    path = work_path(spark, f"bundle-{run_id}", fresh=False)
     if files.path_exists(spark, f"{path}/runs/_SUCCESS"):
         return Bundle.load(spark, path), spark.read.parquet(f"{path}/runs")
     bundle, runs = run_experiments(_gold_in_flight(spark, tables_dir), **kw)
     bundle.save(spark, path)
     files.write_layer(runs, f"{path}/runs")
-    return Bundle.load(spark, path), spark.read.parquet(f"{path}/runs")
+    runs = spark.read.parquet(f"{path}/runs")
+    files.replace_partitions(runs.withColumn("run_id", F.lit(run_id)), work_path(spark, "experiment_runs", fresh=False), ["run_id"])
+    return Bundle.load(spark, path), runs
 
 
 def experiment_run(spark, tables_dir):
-    """Tune and evaluate rf and gbt for both phases; the run table is appended to the run history."""
-    _, runs = experiment_bundle(spark, tables_dir)
-    files.append_rows(runs, work_path(spark, "experiment_runs", fresh=False))
-    return runs
+    """Tune and evaluate rf and gbt for both phases; each state of the history has one run in the run history."""
+    return experiment_bundle(spark, tables_dir)[1]
 
 
 def _ranked_names(slots, ranking, k):
@@ -507,16 +510,12 @@ def _ranked_names(slots, ranking, k):
 def feature_ranking(spark, tables_dir, k=40):
     """Top-k encoded slots by a fixed forest's importance, with the share of importance kept."""
     from delaycast.operators import features as fx
-    from delaycast.operators.training import rank_slots, split_rows
-    path = work_path(spark, f"bundle-{_digest(tables_dir)}", fresh=False)
-    if files.path_exists(spark, f"{path}/runs/_SUCCESS"):
-        bundle, _ = experiment_bundle(spark, tables_dir)
-        slots, ranking = bundle.slots, bundle.ranking
-    else:
-        rows = split_rows(_gold_in_flight(spark, tables_dir))
-        train = rows.where(F.col("split") == "train")
-        encoder = fx.fit_encoder(train)
-        slots, ranking = fx.slot_names(encoder), rank_slots(fx.encode(encoder, train))
+    from delaycast.operators.training import encoded_rows, rank_slots, split_rows
+    rows = split_rows(_gold_in_flight(spark, tables_dir))
+    train = rows.where(F.col("split") == "train")
+    encoder = fx.fit_encoder(train)
+    slots, ranking = fx.slot_names(encoder), rank_slots(encoded_rows(encoder, train))
+    rows.unpersist()
     return spark.createDataFrame(_ranked_names(slots, ranking, k),
                                  "rank int, slot int, slot_name string, importance double, cumulative_share double")
 
@@ -581,25 +580,21 @@ def missing_tolerant_model(spark, tables_dir):
                           F.col("auc").alias("test_auc"), "accuracy", "precision_1", "recall_1", "f1_1", "weighted_f1")
 
 
-MATRIX_MODEL_COLUMNS = "model string, test_auc double, accuracy double, precision_1 double, recall_1 double, " \
-                       "f1_1 double, weighted_f1 double"
-
-
 def matrix_models(spark, tables_dir):
-    """Gate the matrix, then train and compare three models; a failed gate trains nothing.
+    """Fill gaps from the train rows, gate the matrix, then train and compare three models.
 
-    When the gate fails the result is empty and the NaN counts are written
-    beside it; otherwise models, confusion counts, ROC points and importances
-    are saved together with the comparison.
+    Values that are missing even so (a target, or a feature without any value)
+    fail the job before it trains; the error holds the counts.  Models, confusion
+    counts, ROC points and importances are saved together with the comparison.
     """
     from delaycast.operators import training
     m = _matrix(spark, tables_dir)
     root = work_path(spark, "matrix_models")
-    gate = profile.matrix_profile(m)
-    if gate.where(~F.col("passed")).limit(1).count() > 0:
-        files.write_layer(gate, f"{root}/gate")
-        return spark.createDataFrame([], MATRIX_MODEL_COLUMNS)
-    out = training.matrix_models(m.where(F.col("split") == "train"), m.where(F.col("split") == "test"))
+    train, test = training.fill_missing(m.where(F.col("split") == "train"), m.where(F.col("split") == "test"))
+    gate = profile.matrix_profile(train.unionByName(test)).collect()
+    if not all(r.passed for r in gate):
+        raise training.MatrixGateError(gate)
+    out = training.matrix_models(train, test)
     scored = out["scored"].persist()
     for name, model in out["models"].items():
         model.write().overwrite().save(f"{root}/models/{name}")
@@ -635,7 +630,6 @@ def stream_score_feed(spark, tables_dir, max_files_per_trigger=None):
     root = work_path(spark, "score_stream")
     run(spark, table_path(tables_dir, "feed_responses"), bundle, routes, names, f"{root}/predictions",
         f"{root}/recommendations", f"{root}/checkpoint", score_gold, max_files_per_trigger)
-    columns = to_wide(scores(spark, tables_dir)).columns
     if not files.path_exists(spark, f"{root}/predictions"):
         return to_wide(scores(spark, tables_dir)).limit(0)
-    return spark.read.parquet(f"{root}/predictions").select(*columns)
+    return spark.read.parquet(f"{root}/predictions").select(*WIDE_COLUMNS)

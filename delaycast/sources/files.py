@@ -83,8 +83,8 @@ def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
     quoted = ".".join(f"`{p}`" for p in name.split("."))
     spark.sql(f"DROP TABLE IF EXISTS {quoted}")
     spark.sql(f"CREATE TABLE {quoted} USING {fmt} LOCATION '{path}'")
-    if fmt == "parquet":
-        spark.sql(f"REFRESH TABLE {quoted}")
+    if any(c.isPartition for c in spark.catalog.listColumns(name)):
+        spark.catalog.recoverPartitions(name)  # else the table is empty until its partitions are known
     return name
 
 

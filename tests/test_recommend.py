@@ -65,3 +65,10 @@ def test_no_high_flight_gives_no_rows(spark):
     rows = [("AA", 1, "X", "Y", 5, 0.3), ("BB", 2, "X", "Y", 5, 0.1)]
     rec = recommend_alternatives(predictions_wide(spark.createDataFrame(_scores(rows), SCHEMA)), AS_OF)
     assert rec.count() == 0 and len(rec.columns) == 17
+
+
+def test_a_gain_of_exactly_ten_is_not_enough(spark):
+    rows = [("AA", i, "X", "Y", i % 28 + 1, (7000 + i) / 10000) for i in range(28)]
+    rows += [("BB", i, "X", "Y", i % 28 + 1, (6000 + i) / 10000) for i in range(28)]
+    rec = recommend_alternatives(predictions_wide(spark.createDataFrame(_scores(rows), SCHEMA)), AS_OF)
+    assert rec.count() == 0
