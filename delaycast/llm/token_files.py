@@ -35,7 +35,7 @@ from delaycast.session import work_path
 #: A space before another character than white space always begins a token, so texts can be cut there.
 SPACE, OTHER_SPACE = re.compile(r" (?=\S)"), re.compile(r" (?!\S)")
 #: Pieces to remember, about 150 bytes each; longer ones hardly come again.
-REMEMBERED, SHORT = 500_000, 12
+REMEMBERED, SHORT = 700_000, 12
 
 
 class Encoder:
