@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from delaycast.functions.risk import delay_label, round_half_up
+from delaycast.operators.layers import clean_code
 
 _FLOAT_TYPES = (T.DoubleType, T.FloatType)
 
@@ -292,3 +293,18 @@ def feature_readiness(gold: DataFrame, required) -> DataFrame:
     rows = [(c, c in fields, counts.get(c)) for c in required]
     out = spark.createDataFrame(rows, "feature string, present boolean, missing bigint")
     return out.withColumn("ready", F.col("present") & (F.coalesce("missing", F.lit(1)) == 0))
+
+
+DELAY_CAUSES = ("carrier", "weather", "nas", "security", "late_aircraft")
+
+
+def delay_cause_breakdown(raw: DataFrame) -> DataFrame:
+    """Minutes, flights and share of delay per airline and cause; five rows for every airline."""
+    minutes = {c: F.when(~F.isnan(f"DELAY_DUE_{c.upper()}"), F.col(f"DELAY_DUE_{c.upper()}")) for c in DELAY_CAUSES}
+    sums = raw.groupBy(clean_code(F.col("AIRLINE_CODE")).alias("airline_code")).agg(
+        *[F.struct(F.lit(c).alias("cause"), F.count_if(m > 0).alias("delayed_flights"), F.coalesce(F.sum(m), F.lit(0.0)).alias("total_minutes")).alias(c)
+          for c, m in minutes.items()])
+    total = sum((F.col(f"{c}.total_minutes") for c in DELAY_CAUSES), F.lit(0.0))
+    rows = sums.select("airline_code", total.alias("total"), F.inline(F.array(*DELAY_CAUSES)))
+    return rows.select("airline_code", "cause", "delayed_flights", "total_minutes",
+                       F.try_divide("total_minutes", "delayed_flights").alias("mean_minutes"), F.try_divide("total_minutes", "total").alias("share_of_minutes"))

@@ -69,12 +69,12 @@ def predictions_long(scores: DataFrame) -> DataFrame:
     ).select(*LONG_COLUMNS)
 
 
-def latest_per_flight(wide: DataFrame, key=FLIGHT_KEY) -> DataFrame:
-    """Each flight at its latest prediction (greatest timestamp, then batch id).
+def latest_per_flight(wide: DataFrame, key=FLIGHT_KEY, ties=None) -> DataFrame:
+    """Each flight at its latest prediction (greatest timestamp, then batch id, then ``ties``).
 
-    A max over a struct is a hash aggregate with map-side combining, so a flight
+    A max over a struct is combined before the shuffle, so a flight
     scored very many times never gathers its rows in one task.
     """
     others = [c for c in wide.columns if c not in key and c not in ("prediction_timestamp", "batch_id")]
-    latest = F.max(F.struct("prediction_timestamp", "batch_id", *others)).alias("_latest")
+    latest = F.max(F.struct("prediction_timestamp", "batch_id", *([] if ties is None else [ties.alias("_tie")]), *others)).alias("_latest")
     return wide.groupBy(*key).agg(latest).select(*key, "_latest.*").select(*wide.columns)

@@ -633,3 +633,13 @@ def stream_score_feed(spark, tables_dir, max_files_per_trigger=None):
     if not files.path_exists(spark, f"{root}/predictions"):
         return to_wide(scores(spark, tables_dir)).limit(0)
     return spark.read.parquet(f"{root}/predictions").select(*WIDE_COLUMNS)
+
+
+def route_day_delay_outlook(spark, tables_dir):
+    """Route-days ranked by how much they need rebooking capacity."""
+    return reports.route_day_delay_outlook(wide(spark, tables_dir))
+
+
+def delay_cause_breakdown(spark, tables_dir):
+    """What makes each airline late, over the whole flight history."""
+    return profile.delay_cause_breakdown(raw_flights(spark, tables_dir))

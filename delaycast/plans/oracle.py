@@ -409,3 +409,19 @@ names AS (SELECT upper(trim(AIRLINE_CODE)) AS airline_code, min(AIRLINE) AS hist
 SELECT airline_code, coalesce(history_name, airline_code) AS airline_name, history_name IS NOT NULL AS from_history
 FROM codes LEFT JOIN names USING (airline_code)""",
 }
+
+ORACLE_SQL["delay_cause_breakdown"] = """
+WITH m AS (SELECT upper(trim(AIRLINE_CODE)) AS airline_code, unnest(['carrier', 'weather', 'nas', 'security', 'late_aircraft']) AS cause,
+                  unnest([DELAY_DUE_CARRIER, DELAY_DUE_WEATHER, DELAY_DUE_NAS, DELAY_DUE_SECURITY, DELAY_DUE_LATE_AIRCRAFT]) AS v FROM flight_records),
+s AS (SELECT airline_code, cause, count(*) FILTER (v > 0 AND v::VARCHAR <> 'nan') AS n, coalesce(sum(v) FILTER (v::VARCHAR <> 'nan'), 0) AS t FROM m GROUP BY ALL)
+SELECT airline_code, cause, n, t, t / nullif(n, 0), t / nullif(sum(t) OVER (PARTITION BY airline_code), 0) FROM s"""
+
+ORACLE_SQL["route_day_delay_outlook"] = _over_wide("""
+, f AS (SELECT * FROM w QUALIFY row_number() OVER (PARTITION BY airline_code, fl_number, origin_airport_code, destination_airport_code, flight_date
+                                                   ORDER BY prediction_timestamp DESC, batch_id DESC, probability_delay_in_pct DESC NULLS LAST) = 1),
+d AS (SELECT origin_airport_code AS o, destination_airport_code AS a, flight_date AS d, count(*) AS n,
+             avg((delay_risk_in_flight = 'High')::INT) AS h, avg((delay_risk_in_flight = 'Medium')::INT) AS m, avg((delay_risk_in_flight = 'Low')::INT) AS l,
+             min(row(probability_delay_in_pct, airline_code, fl_number)) AS b, max(probability_delay_in_pct) FILTER (delay_risk_in_flight = 'High') AS top
+      FROM f WHERE delay_risk_in_flight IS NOT NULL GROUP BY ALL),
+r AS (SELECT o, a, d, n, h, m, l, CASE WHEN top - b[1] > 10 THEN b END AS b FROM d)
+SELECT o, a, d, n, h, m, l, b[2], b[3], b[1], rank() OVER (ORDER BY h DESC, b IS NULL DESC, b[1] DESC) FROM r""")

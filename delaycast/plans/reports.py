@@ -403,3 +403,29 @@ def prediction_summary(l: DataFrame) -> DataFrame:
     return one.select("total", "pre_departure", "in_flight", "delayed", "on_time",
                       _pct(F.col("delayed"), F.col("total"), 1).alias("delayed_pct"),
                       _pct(F.col("on_time"), F.col("total"), 1).alias("on_time_pct"), "avg_probability")
+
+
+def route_day_delay_outlook(w: DataFrame, min_gain: float = 10.0) -> DataFrame:
+    """Per route and day: shares of the in-flight risk bands and the best flight to rebook to, by need for capacity.
+
+    The best alternative is the flight with the lowest probability, if a High
+    flight of the same day and route lies more than ``min_gain`` points above it.
+    """
+    route_day = ["origin_airport_code", "destination_airport_code", "flight_date"]
+    band, pct = F.col("delay_risk_in_flight"), F.col("probability_delay_in_pct")
+    flights = latest_per_flight(w, ties=pct).where(band.isNotNull())
+    share = lambda name: F.count_if(band == name) / F.count("*")
+    days = flights.groupBy(*route_day).agg(
+        F.count("*").alias("scored_flights"), share("High").alias("high_share"), share("Medium").alias("medium_share"), share("Low").alias("low_share"),
+        F.min(F.struct(pct.alias("pct"), "airline_code", "fl_number")).alias("best"), F.max(F.when(band == "High", pct)).alias("worst"))
+    helps = F.col("worst") - F.col("best.pct") > F.lit(min_gain).cast("decimal(7,4)")
+    best = {"airline": "airline_code", "flight": "fl_number", "prob": "pct"}
+    days = days.select(*route_day, "scored_flights", "high_share", "medium_share", "low_share",
+                       *[F.when(helps, F.col(f"best.{field}")).alias(f"best_alternative_{name}") for name, field in best.items()])
+
+    # Ranks follow from the numbers of rows per distinct need, so no task sorts all route-days.
+    need = days.withColumn("alternative", F.coalesce("best_alternative_prob", F.lit(1000)))
+    order = Window.partitionBy(F.lit(0)).orderBy(F.desc("high_share"), F.desc("alternative")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = need.groupBy("high_share", "alternative").agg(F.count("*").alias("rows"))
+    ranks = ranks.select("high_share", "alternative", (F.coalesce(F.sum("rows").over(order), F.lit(0)) + 1).cast("int").alias("capacity_rank"))
+    return need.join(ranks, ["high_share", "alternative"]).select(*days.columns, "capacity_rank")
