@@ -58,3 +58,9 @@ def test_matrix_models_fail_on_missing_targets(spark, tmp_path):
     spark.createDataFrame(rows).write.parquet(f"{tmp_path}/delay_matrix.parquet")
     with pytest.raises(training.MatrixGateError):
         jobs.matrix_models(spark, str(tmp_path))
+
+
+def test_candidates_differ():
+    for family in training.MODEL_FAMILIES:
+        drawn = training.candidates(family)
+        assert len(drawn) == 4 and all(drawn.count(c) == 1 for c in drawn)
