@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from delaycast.functions.calendar import add_holiday_flags, date_parts
 from delaycast.functions.clock import elapsed_minutes, known_zones, local_to_utc, to_hhmm, valid_hhmm, wall_clock
 from delaycast.operators.layers import (calendar_for, clean_code, gold_rows, resolve_airline_name, with_calendar)
-from delaycast.schemas import SILVER_COLUMNS
+from delaycast.schemas import SILVER_COLUMNS, SILVER_SCHEMA, conform
 
 UNKNOWN = "UNKNOWN"
 
@@ -52,12 +53,24 @@ def feed_airline_codes(flights: DataFrame) -> DataFrame:
     return flights.select(_airline_code(F.col("f")).alias("airline_code"))
 
 
-def feed_to_silver_rows(flights: DataFrame, routes: DataFrame, names: DataFrame, zones: list[str] | None = None) -> DataFrame:
-    """Feed flight elements mapped onto the Silver columns (calendar not yet added)."""
-    f = F.col("f")
+def flight_key(f: F.Column) -> list[F.Column]:
+    """The cleaned key of a feed flight: airline code, number, route and date."""
     iata = F.trim(f["flight"]["iata"])
-    code = _airline_code(f)
     number = F.coalesce(_digits(F.trim(f["flight"]["number"])), _digits(F.substring(iata, 3, 1 << 16)), F.lit(0))
+    return [
+        _airline_code(f).alias("airline_code"),
+        number.cast("int").alias("fl_number"),
+        F.coalesce(_code(f["departure"]["iata"]), F.lit(UNKNOWN)).alias("origin_airport_code"),
+        F.coalesce(_code(f["arrival"]["iata"]), F.lit(UNKNOWN)).alias("destination_airport_code"),
+        F.coalesce(F.try_to_date(F.trim(f["flight_date"]), "yyyy-MM-dd"),
+                   _date_of(f["departure"]["scheduled"])).alias("flight_date"),
+    ]
+
+
+def feed_to_silver_rows(flights: DataFrame, routes: DataFrame, names: DataFrame, zones: list[str] | None = None,
+                        keep: tuple = ()) -> DataFrame:
+    """Feed flight elements mapped onto the Silver columns (calendar not yet added), with the columns of ``keep``."""
+    f = F.col("f")
     dep_text, arr_text = f["departure"]["scheduled"], f["arrival"]["scheduled"]
     dep_wall, arr_wall = wall_clock(dep_text), wall_clock(arr_text)
     dep_utc = local_to_utc(dep_text, f["departure"]["timezone"], zones)
@@ -65,11 +78,7 @@ def feed_to_silver_rows(flights: DataFrame, routes: DataFrame, names: DataFrame,
     minutes = (F.unix_seconds(arr_utc) - F.unix_seconds(dep_utc)) / 60.0
     elapsed = F.when(minutes < 0, minutes + 1440).otherwise(minutes)
     rows = flights.select(
-        code.alias("airline_code"),
-        number.cast("int").alias("fl_number"),
-        F.coalesce(_code(f["departure"]["iata"]), F.lit(UNKNOWN)).alias("origin_airport_code"),
-        F.coalesce(_code(f["arrival"]["iata"]), F.lit(UNKNOWN)).alias("destination_airport_code"),
-        F.coalesce(F.try_to_date(F.trim(f["flight_date"]), "yyyy-MM-dd"), _date_of(dep_text)).alias("flight_date"),
+        *keep, *flight_key(f),
         to_hhmm(dep_wall).alias("crs_dep_time"),
         to_hhmm(arr_wall).alias("crs_arr_time"),
         elapsed.cast("double").alias("_elapsed"),
@@ -95,18 +104,18 @@ def impute_route(df: DataFrame, routes: DataFrame, elapsed_col: str = "_elapsed"
 
 
 def feed_to_silver(spark: SparkSession, feed: DataFrame, routes: DataFrame, names: DataFrame,
-                   calendar: DataFrame | None = None) -> DataFrame:
-    """Landed responses to live Silver rows with the history's 23 columns."""
+                   calendar: DataFrame | None = None, keep: tuple = ()) -> DataFrame:
+    """Landed responses to live Silver rows with the history's 23 columns, then the response columns of ``keep``."""
     flights = feed_flights(feed)
-    rows = feed_to_silver_rows(flights, routes, names, known_zones(spark))
+    rows = feed_to_silver_rows(flights, routes, names, known_zones(spark), keep)
     if calendar is None:
         calendar = calendar_for(spark, rows, "flight_date")
-    return with_calendar(rows, calendar).select(*SILVER_COLUMNS)
+    return with_calendar(rows, calendar).select(*SILVER_COLUMNS, *keep)
 
 
-def live_gold(silver: DataFrame) -> DataFrame:
+def live_gold(silver: DataFrame, keep: tuple = ()) -> DataFrame:
     """Both phases of live Gold; unknown outcomes stay with a NULL label; the row key is kept."""
-    return gold_rows(silver, keep_unlabeled=True, keep=("flight_date", "crs_dep_time"))
+    return gold_rows(silver, keep_unlabeled=True, keep=("flight_date", "crs_dep_time", *keep))
 
 
 def gold_before_defaults(silver: DataFrame) -> DataFrame:
@@ -151,6 +160,19 @@ def manual_flights(requests: DataFrame, routes: DataFrame, names: DataFrame) ->
                            *[F.when(ok, F.col(c)).alias(c) for c in derived])
 
 
+def requests_to_silver(spark: SparkSession, requests: DataFrame, routes: DataFrame, names: DataFrame) -> DataFrame:
+    """Accepted flight requests as live Silver rows, with their ``request_id`` as the last column.
+
+    The outcome and whatever else a request lacks is NULL.  Typed dates may lie
+    centuries apart, so only calendar days that a request names are sent along.
+    """
+    flights = manual_flights(requests, routes, names).where("accepted")
+    named = flights.select("flight_date").distinct()
+    calendar = calendar_for(spark, named, "flight_date").join(named, "flight_date", "left_semi")
+    flagged = add_holiday_flags(flights.withColumns(date_parts(F.col("flight_date"))), calendar)
+    return conform(flagged, SILVER_SCHEMA, keep=("request_id",))
+
+
 def _request_key(requests: DataFrame) -> DataFrame:
     q = F.upper(F.regexp_replace(F.trim(F.col("flight_iata")), r"\s", ""))
     text = F.trim(F.col("flight_date"))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from delaycast.operators.scoring import latest_per_flight
-from delaycast.schemas import RECOMMENDATION_COLUMNS
+from delaycast.schemas import FLIGHT_KEY, RECOMMENDATION_COLUMNS
 
 ROUTE_DAY = ["origin_airport_code", "destination_airport_code", "flight_date"]
 BAND_BONUS = {"Low": 20, "Medium": 10}
@@ -28,15 +28,19 @@ def _bonus(band) -> F.Column:
     return F.when(band == "Low", BAND_BONUS["Low"]).when(band == "Medium", BAND_BONUS["Medium"]).otherwise(0)
 
 
-def recommend_alternatives(wide: DataFrame, as_of, min_gain: float = 10.0, k: int = 5) -> DataFrame:
+def recommend_alternatives(wide: DataFrame, as_of, min_gain: float = 10.0, k: int = 5, by: tuple = ()) -> DataFrame:
     """Up to ``k`` lower-risk flights on the same route and day for each High flight.
 
-    ``wide`` holds wide predictions; each flight is taken at its latest row.
+    ``wide`` holds wide predictions; each flight is taken at its latest row, of
+    several at the riskiest.  Rows that differ in the columns of ``by`` never
+    meet; the result carries these columns last.
     """
-    flights = latest_per_flight(wide).where(F.col("probability_delay_in_pct").isNotNull())
+    route_day = [*ROUTE_DAY, *by]
+    latest = latest_per_flight(wide, [*FLIGHT_KEY, *by], ties=F.col("probability_delay_in_pct"))
+    flights = latest.where(F.col("probability_delay_in_pct").isNotNull())
     pct = F.col("probability_delay_in_pct")
     candidates = flights.select(
-        *ROUTE_DAY,
+        *route_day,
         F.col("airline_name").alias("alternative_airline"),
         F.col("airline_code").alias("alternative_airline_code"),
         F.col("fl_number").alias("alternative_flight"),
@@ -46,7 +50,7 @@ def recommend_alternatives(wide: DataFrame, as_of, min_gain: float = 10.0, k: in
         (_bonus(F.col("delay_risk_in_flight")) - pct).alias("_alt_key"),
     )
     originals = flights.where(F.col("delay_risk_in_flight") == "High").select(
-        *ROUTE_DAY,
+        *route_day,
         F.col("airline_code").alias("original_airline"),
         F.col("fl_number").alias("original_flight"),
         pct.alias("original_delay_prob"),
@@ -56,9 +60,9 @@ def recommend_alternatives(wide: DataFrame, as_of, min_gain: float = 10.0, k: in
     # Percentages are decimals; in floating point a gain of exactly min_gain could pass.
     eligible = F.col("original_delay_prob") - F.col("alternative_delay_prob") > F.lit(min_gain).cast("decimal(7,4)")
     leaders = (candidates
-               .withColumn("recommendation_rank", F.row_number().over(Window.partitionBy(*ROUTE_DAY).orderBy(*order)))
+               .withColumn("recommendation_rank", F.row_number().over(Window.partitionBy(*route_day).orderBy(*order)))
                .where(F.col("recommendation_rank") <= k))
-    pairs = originals.join(leaders, ROUTE_DAY, "inner").where(eligible)
+    pairs = originals.join(leaders, route_day, "inner").where(eligible)
     improvement = (F.col("original_delay_prob") - F.col("alternative_delay_prob")).cast("decimal(6,2)")
     out = pairs.select(
         "original_airline", "original_flight",
@@ -71,5 +75,6 @@ def recommend_alternatives(wide: DataFrame, as_of, min_gain: float = 10.0, k: in
         (improvement + _bonus(F.col("alternative_risk_level"))).cast("decimal(7,2)").alias("recommendation_score"),
         F.col("recommendation_rank").cast("int").alias("recommendation_rank"),
         F.lit(as_of).cast("timestamp").alias("recommendation_timestamp"),
+        *by,
     )
-    return out.select(*RECOMMENDATION_COLUMNS)
+    return out.select(*RECOMMENDATION_COLUMNS, *by)

@@ -11,8 +11,8 @@ from delaycast.schemas import FLIGHT_KEY, LONG_COLUMNS, WIDE_COLUMNS
 PROB_COLUMNS = ["rf_pre", "gbt_pre", "rf_in", "gbt_in"]
 
 
-def scored_wide(scores: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Wide predictions that also keep the unrounded probabilities (for evaluation).
+def scored_wide(scores: DataFrame, dedupe: bool = True, keep: tuple = ()) -> DataFrame:
+    """Wide predictions that also keep the unrounded probabilities (for evaluation) and the columns of ``keep``.
 
     Input columns: the flight attributes, ``scored_at``, ``batch_id``, ``arrival_delay``
     and the four model probabilities.  Exact repeats count once unless ``dedupe`` is off
@@ -36,7 +36,7 @@ def scored_wide(scores: DataFrame, dedupe: bool = True) -> DataFrame:
         label.alias("label"),
         "batch_id", "crs_dep_time",
         *PROB_COLUMNS,
-        pre.alias("ens_pre"), inf.alias("ens_in"),
+        pre.alias("ens_pre"), inf.alias("ens_in"), *keep,
     )
 
 

@@ -19,12 +19,13 @@ from delaycast.operators import layers, live, profile
 from delaycast.operators.recommend import recommend_alternatives as recommend
 from delaycast.operators.scoring import predictions_long as to_long, predictions_wide as to_wide, scored_wide
 from delaycast.plans import reports
-from delaycast.schemas import (FEED_SCHEMA, LIVE_AUDIT_COLUMNS, RAW_FLIGHT_SCHEMA, REQUIRED_FEATURES,
-                               SILVER_COLUMNS, SILVER_SCHEMA, WIDE_COLUMNS)
-from delaycast.session import table_path, use_utc, work_path
+from delaycast.schemas import (FEED_SCHEMA, RAW_FLIGHT_SCHEMA, REQUIRED_FEATURES,
+                               SILVER_SCHEMA, WIDE_COLUMNS)
+from delaycast.session import lasting_path, table_path, use_utc, work_path
 from delaycast.sources import files
 
 DEFAULT_AS_OF = datetime(2026, 4, 1, tzinfo=timezone.utc)
+STORED_SCORES = "stored-scores"  # the run of predictions made from the table of scores
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str, schema=None) -> DataFrame:
@@ -81,7 +82,7 @@ def route_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- live flights ---------------------------------------------------------------------------
 
-def _history_lookups(spark: SparkSession, tables_dir: str):
+def history_lookups(spark: SparkSession, tables_dir: str):
     raw = raw_flights(spark, tables_dir)
     return layers.route_stats(layers.silver_core(raw)), layers.airline_names(raw)
 
@@ -91,7 +92,7 @@ def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def live_silver_frame(spark: SparkSession, tables_dir: str, feed_df: DataFrame | None = None) -> DataFrame:
-    routes, names = _history_lookups(spark, tables_dir)
+    routes, names = history_lookups(spark, tables_dir)
     return live.feed_to_silver(spark, feed(spark, tables_dir) if feed_df is None else feed_df, routes, names)
 
 
@@ -109,9 +110,7 @@ def live_feed_to_silver(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_O
     silver = live_silver_frame(spark, tables_dir)
     passed, _ = profile.schema_passes(silver, SILVER_SCHEMA)
     stamped = files.stamp_audit(silver, as_of, "api", passed)
-    path = work_path(spark, "live_lookups_silver")
-    files.append_rows(stamped, path)
-    return spark.read.parquet(path).select(*SILVER_COLUMNS, *LIVE_AUDIT_COLUMNS)
+    return files.append_run(stamped, lasting_path(spark, tables_dir, "live_lookups_silver"), f"api-{as_of:%Y%m%dT%H%M%S}")
 
 
 def live_gold_rows(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -120,9 +119,9 @@ def live_gold_rows(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) ->
     gold = live.live_gold(silver)
     ready = profile.feature_readiness(live.gold_before_defaults(silver), REQUIRED_FEATURES)
     all_present = ready.agg(F.bool_and("present")).first()[0]
-    path = work_path(spark, "live_lookups_gold")
-    files.append_rows(files.stamp_audit(gold, as_of, "api", bool(all_present)), path)
-    return spark.read.parquet(path).select(*gold.columns)
+    stamped = files.stamp_audit(gold, as_of, "api", bool(all_present))
+    path = lasting_path(spark, tables_dir, "live_lookups_gold")
+    return files.append_run(stamped, path, f"api-{as_of:%Y%m%dT%H%M%S}").select(*gold.columns)
 
 
 def feature_readiness(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,7 +143,7 @@ def layer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def manual_requests_to_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    routes, names = _history_lookups(spark, tables_dir)
+    routes, names = history_lookups(spark, tables_dir)
     return live.manual_flights(_read(spark, tables_dir, "flight_requests"), routes, names)
 
 
@@ -240,18 +239,12 @@ def long(spark, tables_dir) -> DataFrame:
 
 def predictions_wide(spark, tables_dir):
     """Wide predictions of the stored scores, appended to the wide predictions table."""
-    out = wide(spark, tables_dir)
-    path = work_path(spark, "predictions_wide")
-    files.append_rows(out, path, partition_by=["flight_date"])
-    return spark.read.parquet(path).select(*out.columns)
+    return files.append_run(wide(spark, tables_dir), lasting_path(spark, tables_dir, "predictions_wide"), STORED_SCORES)
 
 
 def predictions_long(spark, tables_dir):
     """Long predictions, appended to their own table (apart from the wide one)."""
-    out = long(spark, tables_dir)
-    path = work_path(spark, "predictions_long")
-    files.append_rows(out, path, partition_by=["flight_date"])
-    return spark.read.parquet(path).select(*out.columns)
+    return files.append_run(long(spark, tables_dir), lasting_path(spark, tables_dir, "predictions_long"), STORED_SCORES)
 
 
 def recommendations(spark, tables_dir, min_gain=10.0, k=5, as_of=None) -> DataFrame:
@@ -261,10 +254,11 @@ def recommendations(spark, tables_dir, min_gain=10.0, k=5, as_of=None) -> DataFr
 
 def recommend_alternatives(spark, tables_dir, min_gain=10.0, k=5, as_of=None):
     """Recommendations for the stored scores, appended to the recommendations table."""
-    out = recommendations(spark, tables_dir, min_gain, k, as_of)
-    path = work_path(spark, "recommendations")
-    files.append_rows(out, path)
-    return spark.read.parquet(path).select(*out.columns)
+    as_of = _as_of(spark, tables_dir, as_of)
+    if as_of is None:  # no scores, no run
+        return recommendations(spark, tables_dir, min_gain, k)
+    path = lasting_path(spark, tables_dir, "recommendations")
+    return files.append_run(recommendations(spark, tables_dir, min_gain, k, as_of), path, f"scores-{as_of:%Y%m%dT%H%M%S}")
 
 
 def _as_of(spark, tables_dir, as_of):
@@ -530,15 +524,15 @@ def feature_importance(spark, tables_dir, k=20, model="rf:in_flight"):
                                  "rank int, slot_name string, importance double")
 
 
-def score_gold(bundle, gold_in_flight: DataFrame, as_of, batch_id: int) -> DataFrame:
-    """Stored-score rows (as the scores table holds them) for live in-flight Gold rows."""
+def score_gold(bundle, gold_in_flight: DataFrame, as_of, batch_id: int, keep: tuple = ()) -> DataFrame:
+    """Stored-score rows (as the scores table holds them) for live in-flight Gold rows, with the columns of ``keep``."""
     scored = bundle.score(gold_in_flight)
     return scored.select(
         F.lit(batch_id).cast("long").alias("batch_id"), F.lit(as_of).cast("timestamp").alias("scored_at"),
         "airline_name", "airline_code", "fl_number", "origin_airport_code", "destination_airport_code",
         "flight_date", "crs_dep_time", "dep_delay", "crs_elapsed_time", "distance",
         F.when(F.col("label") == 1.0, 15.0).when(F.col("label") == 0.0, 0.0).alias("arrival_delay"),
-        "rf_pre", "gbt_pre", "rf_in", "gbt_in")
+        "rf_pre", "gbt_pre", "rf_in", "gbt_in", *keep)
 
 
 def score_live_flights(spark, tables_dir, as_of=DEFAULT_AS_OF, batch_id=None):
@@ -547,10 +541,8 @@ def score_live_flights(spark, tables_dir, as_of=DEFAULT_AS_OF, batch_id=None):
     gold = live.live_gold(live_silver_frame(spark, tables_dir)).where(F.col("phase") == "in_flight")
     batch = int(batch_id if batch_id is not None else as_of.timestamp())
     w = to_wide(score_gold(bundle, gold, as_of, batch), dedupe=False)
-    root = work_path(spark, "live_predictions")
-    files.append_rows(w, f"{root}/predictions", partition_by=["flight_date"])
-    preds = spark.read.parquet(f"{root}/predictions").select(*w.columns)
-    files.append_rows(recommend(preds, as_of), f"{root}/recommendations")
+    preds = files.append_run(w, lasting_path(spark, tables_dir, "predictions_wide"), f"live-{batch}")
+    files.append_run(recommend(preds, as_of), lasting_path(spark, tables_dir, "recommendations"), f"live-{batch}")
     return preds
 
 
@@ -615,8 +607,8 @@ def matrix_models(spark, tables_dir):
 def feed_stream_to_silver(spark, tables_dir, max_files_per_trigger=None):
     """Stream the landed responses into live Silver, restartable from its checkpoint."""
     from delaycast.streaming.feed_stream import read_stream_output, stream_feed_to_silver
-    routes, names = _history_lookups(spark, tables_dir)
-    root = work_path(spark, "feed_stream")
+    routes, names = history_lookups(spark, tables_dir)
+    root = lasting_path(spark, tables_dir, "feed_stream")
     stream_feed_to_silver(spark, table_path(tables_dir, "feed_responses"), routes, names, f"{root}/silver",
                           f"{root}/checkpoint", max_files_per_trigger)
     return read_stream_output(spark, f"{root}/silver")
@@ -626,8 +618,8 @@ def stream_score_feed(spark, tables_dir, max_files_per_trigger=None):
     """Score landed responses as a stream with the stored bundle; predictions of every micro-batch."""
     from delaycast.streaming.score_stream import stream_score_feed as run
     bundle, _ = experiment_bundle(spark, tables_dir)
-    routes, names = _history_lookups(spark, tables_dir)
-    root = work_path(spark, "score_stream")
+    routes, names = history_lookups(spark, tables_dir)
+    root = lasting_path(spark, tables_dir, "score_stream")
     run(spark, table_path(tables_dir, "feed_responses"), bundle, routes, names, f"{root}/predictions",
         f"{root}/recommendations", f"{root}/checkpoint", score_gold, max_files_per_trigger)
     if not files.path_exists(spark, f"{root}/predictions"):

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _SIMPLE_TYPES = {
@@ -21,6 +23,17 @@ def flat_schema(ddl: str) -> T.StructType:
         fields.append(T.StructField(name, _SIMPLE_TYPES[type_name]))
     return T.StructType(fields)
 
+
+def conform(df: DataFrame, schema: T.StructType, defaults: dict | None = None, keep: tuple = ()) -> DataFrame:
+    """The columns of ``schema`` in its order and types, then those of ``keep``.
+
+    An absent column is added with its value in ``defaults``, else NULL; other columns go.
+    """
+    defaults = defaults or {}
+    return df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(defaults.get(f.name))).cast(f.dataType).alias(f.name)
+                       for f in schema.fields], *keep)
+
+
 # The raw historical flight file: 32 columns in source order.
 RAW_FLIGHT_DDL = (
     "FL_DATE date, AIRLINE string, AIRLINE_DOT string, AIRLINE_CODE string, DOT_CODE int, "
@@ -103,12 +116,12 @@ class FeatureSpec:
         nums = [c for c in self.numeric if c not in self.in_flight_only]
         return cats + nums + list(self.flags)
 
-    @property
-    def text_columns(self) -> list[str]:
-        return list(self.categorical)
-
 
 DEFAULT_SPEC = FeatureSpec()
+# A smaller set: what is known of a flight without its calendar and clock.
+COMPACT_SPEC = FeatureSpec(
+    numeric=("flight_month", "flight_year", "crs_elapsed_time", "distance", "dep_delay"), flags=(),
+    categorical=("airline_name", "airline_code", "origin_airport_code", "destination_airport_code"))
 
 # Required raw features of a live Gold row, in reporting order.
 REQUIRED_FEATURES = [

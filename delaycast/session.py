@@ -8,6 +8,7 @@ folder is created only for local sessions that have none configured.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -72,6 +73,17 @@ def work_path(spark: SparkSession, name: str, fresh: bool = True) -> str:
     return f"{root}/delaycast/{leaf}"
 
 
+def lasting_path(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """The path of a table that outlives the session; each folder of source tables has its own.
+
+    Spark gives every session its own folder below ``spark.checkpoint.dir``, so
+    lasting tables lie beside those.
+    """
+    shared = spark.sparkContext.getConf().get("spark.checkpoint.dir") or checkpoint_root(spark)
+    source = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared.rstrip('/')}/delaycast/tables-{source}/{name}"
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of one Parquet table inside a folder of tables."""
     return os.path.join(tables_dir, f"{name}.parquet")

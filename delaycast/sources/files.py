@@ -76,25 +76,33 @@ def write_layer(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
     return path
 
 
-def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> str:
-    """Create the database if needed and point the table at the layer's files."""
+def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet", schema: T.StructType | None = None,
+                   partition_by: list[str] | None = None) -> str:
+    """Create the database if needed and point the table at the layer's files.
+
+    Files tell columns and partitions by themselves; a table that may hold no file yet needs both named.
+    """
     if "." in name:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name.split('.')[0]}`")
     quoted = ".".join(f"`{p}`" for p in name.split("."))
     spark.sql(f"DROP TABLE IF EXISTS {quoted}")
-    spark.sql(f"CREATE TABLE {quoted} USING {fmt} LOCATION '{path}'")
+    columns = "" if schema is None else "(" + ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields) + ")"
+    partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    spark.sql(f"CREATE TABLE {quoted} {columns} USING {fmt} {partitions} LOCATION '{path}'")
     if any(c.isPartition for c in spark.catalog.listColumns(name)):
         spark.catalog.recoverPartitions(name)  # else the table is empty until its partitions are known
     return name
 
 
-def append_rows(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> str:
-    """Append to a history table at ``path``, creating it on first use; failures raise."""
-    writer = df.write.format(fmt).mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-    return path
+def append_run(df: DataFrame, path: str, run: str) -> DataFrame:
+    """Add one run's rows to the lasting table at ``path`` and return them as stored.
+
+    The table has one partition per run.  A repeated run replaces its own rows,
+    also when it has none, and leaves those of other runs alone.
+    """
+    own = f"{path}/run={run}"
+    df.write.mode("overwrite").parquet(own)
+    return df.sparkSession.read.schema(df.schema).parquet(own)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> str:
