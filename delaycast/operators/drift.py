@@ -53,4 +53,4 @@ def feature_drift(history: DataFrame, live: DataFrame, features: list[str]) -> D
     names = spark.createDataFrame([(name,) for name in features], "feature string")
     return names.join(totals, "feature", "left").join(texts.unionByName(numbers), "feature", "left").select(
         "feature", F.coalesce("n_h", F.lit(0)).alias("n_history"), F.coalesce("n_l", F.lit(0)).alias("n_live"),
-        F.least("drift", F.lit(1.0)).alias("drift"), "unseen_share")
+        F.when(F.col("drift") > 1, 1.0).otherwise(F.col("drift")).alias("drift"), "unseen_share")

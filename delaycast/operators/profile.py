@@ -183,7 +183,8 @@ def correlation_matrix(raw: DataFrame, cols=None) -> DataFrame:
     pairs = [(i, j) for i in range(k) for j in range(i, k)]
     groups = base.groupBy(mask.alias("mask")).agg(
         F.count(F.lit(1)).alias("n"), *[F.sum(x[i]).alias(f"s{i}") for i in range(k)],
-        *[F.sum(x[i] * x[j]).alias(f"p{i}_{j}") for i, j in pairs])
+        *[F.sum(x[i] * x[j]).alias(f"p{i}_{j}") for i, j in pairs],
+        *[F.min(v).alias(f"lo{i}") for i, v in enumerate(vals)], *[F.max(v).alias(f"hi{i}") for i, v in enumerate(vals)])
 
     summary = groups.collect()
     out = []
@@ -195,7 +196,9 @@ def correlation_matrix(raw: DataFrame, cols=None) -> DataFrame:
                 sa, sb = sa + g[f"s{i}"], sb + g[f"s{j}"]
                 saa, sbb, sab = saa + g[f"p{i}_{i}"], sbb + g[f"p{j}_{j}"], sab + g[f"p{i}_{j}"]
         r = None
-        if n >= 2:
+        both = [g for g in summary if g["mask"] & (1 << i) and g["mask"] & (1 << j)]
+        # Sums of very many equal values leave a little variance by rounding; their range has none.
+        if n >= 2 and all(min(g[f"lo{c}"] for g in both) < max(g[f"hi{c}"] for g in both) for c in (i, j)):
             va, vb = saa - sa * sa / n, sbb - sb * sb / n
             if va > 0 and vb > 0:
                 r = max(-1.0, min(1.0, (sab - sa * sb / n) / math.sqrt(va * vb)))

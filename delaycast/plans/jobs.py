@@ -558,12 +558,13 @@ def class_weights(spark, tables_dir):
 
 def grid_search_tree(spark, tables_dir):
     from delaycast.operators import training
-    return training.grid_search_tree(_matrix(spark, tables_dir).where(F.col("split") == "train"))
+    rows, _ = training.valid_labels(_matrix(spark, tables_dir))
+    return training.grid_search_tree(rows.where(F.col("split") == "train"))
 
 
 def missing_tolerant_model(spark, tables_dir):
     from delaycast.operators import training
-    m = _matrix(spark, tables_dir)
+    m, _ = training.valid_labels(_matrix(spark, tables_dir))
     train, test = m.where(F.col("split") == "train"), m.where(F.col("split") == "test")
     _, scored = training.missing_tolerant_model(train, test)
     metrics = ev.summary_metrics(scored).join(ev.roc_auc(scored).select("model", "auc"), "model")

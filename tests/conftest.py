@@ -20,3 +20,24 @@ def spark():
 def tables():
     """The folder holding the sf0.001, sf0.01 and sf0.1 table folders."""
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def small_bundle(spark, tables):
+    """Quickly trained models of few, shallow trees: enough to check what is done with them."""
+    from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+
+    from delaycast.operators import features as fx
+    from delaycast.operators import layers
+    from delaycast.operators.training import Bundle
+    from delaycast.plans import jobs
+    gold = layers.gold_rows(jobs.silver_frame(spark, os.path.join(tables, "sf0.001"))).where("phase = 'in_flight'").persist()
+    encoder = fx.fit_encoder(gold)
+    slots = fx.slot_names(encoder)
+    top = list(range(min(12, len(slots))))
+    bundle = Bundle(encoder, slots, {"in_flight": top, "pre_departure": [i for i in top if slots[i] != "dep_delay"]})
+    vectors = bundle.vectors(gold)
+    for phase, col in Bundle.PHASE_COLUMNS.items():
+        bundle.models[f"rf:{phase}"] = RandomForestClassifier(featuresCol=col, numTrees=3, maxDepth=3, seed=1).fit(vectors)
+        bundle.models[f"gbt:{phase}"] = GBTClassifier(featuresCol=col, maxIter=3, maxDepth=2, seed=1).fit(vectors)
+    return bundle
