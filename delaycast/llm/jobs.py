@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from delaycast.llm.contamination import contamination
 from delaycast.llm.languages import languages
+from delaycast.llm.manifest import document_manifest
 from delaycast.llm.mixing import mix
 from delaycast.llm.near_copies import near_copies
 from delaycast.llm.near_vectors import near_vectors
@@ -98,3 +99,15 @@ def near_vector_groups(spark: SparkSession, tables: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Passages of at least 50 words in each document that occur elsewhere too."""
     return repeats(_table(spark, tables, "documents"))
+
+
+def manifest_audit(docs: DataFrame) -> DataFrame:
+    """Check received documents against the manifest of the recorded ones.
+
+    ``docs`` has both texts: ``text`` as recorded and ``received_text``.  A row is
+    verified if its received version leads to the root of the manifest.
+    """
+    found = document_manifest(docs)
+    folded = F.element_at("version", -1)
+    return found.select("doc_id", "leaf", "subroot", "root", F.sha2(F.array_join("siblings", ""), 256).alias("proof_sha256"),
+                        folded.alias("folded_root"), (folded == F.col("root")).alias("verified"))
