@@ -18,9 +18,19 @@ from delaycast.llm.personal_data import KINDS, labelled_windows, personal_data,
 from delaycast.llm.repeats import repeats
 from delaycast.llm.token_files import token_files
 from delaycast.llm.toxicity import toxicity
+from delaycast.llm.url_filters import Rule, filter_urls, page_links
 from delaycast.llm.web_archives import read_archives, write_archives
 from delaycast.session import table_path, work_path
 
+#: Which sites a crawl may keep; the longest fitting rule decides.
+SITE_POLICY = [
+    Rule("allow", "org"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+]
+
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables, name))
@@ -111,3 +121,9 @@ def manifest_audit(docs: DataFrame) -> DataFrame:
     folded = F.element_at("version", -1)
     return found.select("doc_id", "leaf", "subroot", "root", F.sha2(F.array_join("siblings", ""), 256).alias("proof_sha256"),
                         folded.alias("folded_root"), (folded == F.col("root")).alias("verified"))
+
+
+def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Which pages the site policy allows, judged under all addresses that lead to them."""
+    pages = _table(spark, tables, "pages")
+    return filter_urls(pages.select("page_id", "url"), page_links(pages), SITE_POLICY).drop("url")
