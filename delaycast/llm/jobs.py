@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaycast.llm.contamination import contamination
+from delaycast.llm.conversations import conversation_digests, repair_conversations
 from delaycast.llm.languages import languages
 from delaycast.llm.manifest import document_manifest
 from delaycast.llm.mixing import mix
@@ -127,3 +128,17 @@ def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Which pages the site policy allows, judged under all addresses that lead to them."""
     pages = _table(spark, tables, "pages")
     return filter_urls(pages.select("page_id", "url"), page_links(pages), SITE_POLICY).drop("url")
+
+
+def conversation_audit(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and a digest of the repaired text of every conversation.
+
+    ``conversations`` has the conv_id of all that are expected, also of those
+    whose turns have all been lost.
+    """
+    reports, repaired = repair_conversations(turns)
+    found = reports.join(conversation_digests(repaired), "conv_id", "left")
+    numbers = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    every = conversations.where("conv_id is not null").select("conv_id").distinct().join(found, "conv_id", "left")
+    return every.select("conv_id", *[F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in numbers], F.coalesce("audit", F.lit("")).alias("audit"),
+                        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
