@@ -121,7 +121,7 @@ def manifest(leaves: DataFrame) -> DataFrame:
     and rows with the same id in the order of their leaves; equal rows get a leaf each.
     """
     rows = leaves.select(field(F.col("source")).alias("tree"), "source", "doc_id", F.col("leaf").alias("node"), "received")
-    rows = _placed(rows, ["doc_id", "node", "received"])
+    rows = _placed(stored(rows, "leaves"), ["doc_id", "node", "received"])  # sorting reads them twice
     tiers = _climb(_blocks(rows, keep=("doc_id", "received", "source")))
     tops = _tops(tiers[-1])
     names = tiers[0].where("block = 0").select("tree", F.col("items")[0]["source"].alias("source"))
