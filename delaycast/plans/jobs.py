@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from delaycast.functions.calendar import holiday_calendar as build_calendar, year_span
 from delaycast.operators import evaluation as ev
 from delaycast.operators import layers, live, profile
-from delaycast.operators.recommend import recommend_alternatives as recommend
+from delaycast.operators.recommend import nearby_alternatives as nearby, recommend_alternatives as recommend
 from delaycast.operators.scoring import predictions_long as to_long, predictions_wide as to_wide, scored_wide
 from delaycast.plans import reports
 from delaycast.schemas import (FEED_SCHEMA, RAW_FLIGHT_SCHEMA, REQUIRED_FEATURES,
@@ -261,6 +261,11 @@ def recommend_alternatives(spark, tables_dir, min_gain=10.0, k=5, as_of=None):
     return files.append_run(recommendations(spark, tables_dir, min_gain, k, as_of), path, f"scores-{as_of:%Y%m%dT%H%M%S}")
 
 
+def nearby_alternatives(spark, tables_dir, window_hours=3, min_gain=10.0, k=5):
+    """Lower-risk flights that leave within a few hours of each High-risk flight."""
+    return nearby(wide(spark, tables_dir), window_hours, min_gain, k)
+
+
 def _as_of(spark, tables_dir, as_of):
     return as_of or latest_scored_at(scores(spark, tables_dir))
 
@@ -507,7 +512,7 @@ def feature_ranking(spark, tables_dir, k=40):
     from delaycast.operators.training import encoded_rows, rank_slots, split_rows
     rows = split_rows(_gold_in_flight(spark, tables_dir))
     train = rows.where(F.col("split") == "train")
-    encoder = fx.fit_encoder(train)
+    encoder = fx.fit_encoder(train, with_mean=False)
     slots, ranking = fx.slot_names(encoder), rank_slots(encoded_rows(encoder, train))
     rows.unpersist()
     return spark.createDataFrame(_ranked_names(slots, ranking, k),

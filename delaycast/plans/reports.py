@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from delaycast.functions.risk import (ARROW, LONG_BAND_ORDER, flight_label, round_half_up, severity)
 from delaycast.operators.ordered import positions, top_k
-from delaycast.operators.scoring import latest_per_flight
+from delaycast.operators.recommend import current_flights
 
 IN, PRE = "probability_delay_in_pct", "probability_delay_pre_pct"
 
@@ -265,7 +265,7 @@ _RECO_KEY = ["original_airline", "original_flight", "origin", "destination", "fl
 
 
 def _flights_as_originals(w: DataFrame) -> DataFrame:
-    return latest_per_flight(w).withColumns({
+    return current_flights(w).withColumns({
         "original_airline": F.col("airline_code"), "original_flight": F.col("fl_number"),
         "origin": F.col("origin_airport_code"), "destination": F.col("destination_airport_code")})
 
@@ -413,7 +413,7 @@ def route_day_delay_outlook(w: DataFrame, min_gain: float = 10.0) -> DataFrame:
     """
     route_day = ["origin_airport_code", "destination_airport_code", "flight_date"]
     band, pct = F.col("delay_risk_in_flight"), F.col("probability_delay_in_pct")
-    flights = latest_per_flight(w, ties=pct).where(band.isNotNull())
+    flights = current_flights(w).where(band.isNotNull())
     share = lambda name: F.count_if(band == name) / F.count("*")
     days = flights.groupBy(*route_day).agg(
         F.count("*").alias("scored_flights"), share("High").alias("high_share"), share("Medium").alias("medium_share"), share("Low").alias("low_share"),
