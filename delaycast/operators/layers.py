@@ -140,11 +140,15 @@ def gold_rows(silver: DataFrame, keep_unlabeled: bool = False, keep: tuple = ())
     return phased.select(*GOLD_COLUMNS, *[F.col(f"_keep_{c}").alias(c) for c in keep])
 
 
+def complete_route() -> F.Column:
+    """Whether a Silver row knows its distance and scheduled elapsed time."""
+    return (F.col("distance").isNotNull() & ~F.isnan("distance")
+            & F.col("crs_elapsed_time").isNotNull() & ~F.isnan("crs_elapsed_time"))
+
+
 def route_stats(silver: DataFrame) -> DataFrame:
     """Per route: mean distance and scheduled elapsed time (1 decimal) over complete rows."""
-    ok = (F.col("distance").isNotNull() & ~F.isnan("distance")
-          & F.col("crs_elapsed_time").isNotNull() & ~F.isnan("crs_elapsed_time"))
-    return (silver.where(ok)
+    return (silver.where(complete_route())
             .groupBy("origin_airport_code", "destination_airport_code")
             .agg(F.round(F.avg("distance"), 1).alias("avg_distance"),
                  F.round(F.avg("crs_elapsed_time"), 1).alias("avg_elapsed_time"),
@@ -165,7 +169,7 @@ def airline_names(raw: DataFrame) -> DataFrame:
 def resolve_airline_name(df: DataFrame, names: DataFrame, code_col: str = "airline_code",
                          out_col: str = "airline_name") -> DataFrame:
     """Add the history name for the code, falling back to the code itself."""
-    lookup = F.broadcast(names.withColumnRenamed("airline_code", "_name_code"))
+    lookup = names.withColumnRenamed("airline_code", "_name_code")
     joined = df.join(lookup, F.col(code_col) == F.col("_name_code"), "left")
     return joined.withColumn(out_col, F.coalesce(F.col("history_name"), F.col(code_col))).drop(
         "_name_code", "history_name")

@@ -103,14 +103,26 @@ def impute_route(df: DataFrame, routes: DataFrame, elapsed_col: str = "_elapsed"
     }).drop("_ro", "_rd", "avg_distance", "avg_elapsed_time", elapsed_col)
 
 
+#: Outcomes of finished flights: the flight and its arrival delay.
+OUTCOMES = ("airline_code string, fl_number int, origin_airport_code string, destination_airport_code string, flight_date date, "
+            "feed_delay double, run string")
+
+
+def feed_calendar(spark: SparkSession, feed: DataFrame) -> DataFrame:
+    """The holiday calendar over the years of the feed's flights."""
+    return calendar_for(spark, feed_flights(feed).select(*flight_key(F.col("f"))), "flight_date")
+
+
+def flights_to_silver(spark: SparkSession, flights: DataFrame, routes: DataFrame, names: DataFrame, calendar: DataFrame, keep: tuple = ()) -> DataFrame:
+    """Feed flights (``feed_flights``) as Silver rows with the history's 23 columns, then the columns of ``keep``."""
+    return with_calendar(feed_to_silver_rows(flights, routes, names, known_zones(spark), keep), calendar).select(*SILVER_COLUMNS, *keep)
+
+
 def feed_to_silver(spark: SparkSession, feed: DataFrame, routes: DataFrame, names: DataFrame,
                    calendar: DataFrame | None = None, keep: tuple = ()) -> DataFrame:
     """Landed responses to live Silver rows with the history's 23 columns, then the response columns of ``keep``."""
-    flights = feed_flights(feed)
-    rows = feed_to_silver_rows(flights, routes, names, known_zones(spark), keep)
-    if calendar is None:
-        calendar = calendar_for(spark, rows, "flight_date")
-    return with_calendar(rows, calendar).select(*SILVER_COLUMNS, *keep)
+    calendar = feed_calendar(spark, feed) if calendar is None else calendar
+    return flights_to_silver(spark, feed_flights(feed), routes, names, calendar, keep)
 
 
 def live_gold(silver: DataFrame, keep: tuple = ()) -> DataFrame:

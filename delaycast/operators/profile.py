@@ -162,6 +162,7 @@ def monthly_delay(raw: DataFrame) -> DataFrame:
 
 CORRELATION_COLUMNS = ["DEP_DELAY", "ARR_DELAY", "TAXI_OUT", "TAXI_IN", "AIR_TIME", "CRS_ELAPSED_TIME",
                        "DISTANCE", "year", "month"]
+CENTRING_ROWS = 1000
 
 
 def correlation_matrix(raw: DataFrame, cols=None) -> DataFrame:
@@ -171,12 +172,15 @@ def correlation_matrix(raw: DataFrame, cols=None) -> DataFrame:
     groups, in practice a handful), keeping per group the count, each column's
     sum and every square and cross product: plain sums that combine map-side.
     A pair's statistics are the sums over the groups carrying both columns;
-    that bounded summary (at most 2^k rows) is combined on the driver.  Years are shifted by 2000 so square sums do not cancel.
+    that bounded summary (at most 2^k rows) is combined on the driver.  Values are
+    taken relative to the mean of a few rows first: with numbers near zero, the
+    sums of squares keep their digits.
     """
     cols = list(cols or CORRELATION_COLUMNS)
-    base = raw.withColumns({"year": (F.year("FL_DATE") - 2000).cast("double"),
-                            "month": F.month("FL_DATE").cast("double")})
-    vals = [_clean(F.col(c).cast("double")) for c in cols]
+    base = raw.withColumns({"year": F.year("FL_DATE").cast("double"), "month": F.month("FL_DATE").cast("double")})
+    known = [_clean(F.col(c).cast("double")) for c in cols]
+    middle = base.limit(CENTRING_ROWS).agg(*[F.avg(v) for v in known]).first()
+    vals = [v - F.lit(m or 0.0) for v, m in zip(known, middle, strict=True)]
     mask = sum((F.when(v.isNotNull(), 1 << i).otherwise(0) for i, v in enumerate(vals)), F.lit(0))
     x = [F.coalesce(v, F.lit(0.0)) for v in vals]
     k = len(cols)

@@ -10,19 +10,20 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from delaycast.functions.calendar import holiday_calendar as build_calendar, year_span
 from delaycast.operators import evaluation as ev
-from delaycast.operators import layers, live, profile
+from delaycast.operators import layers, live, lookups, profile
 from delaycast.operators.recommend import nearby_alternatives as nearby, recommend_alternatives as recommend
 from delaycast.operators.scoring import predictions_long as to_long, predictions_wide as to_wide, scored_wide
 from delaycast.plans import reports
-from delaycast.schemas import (FEED_SCHEMA, RAW_FLIGHT_SCHEMA, REQUIRED_FEATURES,
+from delaycast.schemas import (FEED_SCHEMA, FLIGHT_KEY, RAW_FLIGHT_SCHEMA, REQUIRED_FEATURES,
                                SILVER_SCHEMA, WIDE_COLUMNS)
 from delaycast.session import lasting_path, table_path, use_utc, work_path
-from delaycast.sources import files
+from delaycast.sources import files, runs
 
 DEFAULT_AS_OF = datetime(2026, 4, 1, tzinfo=timezone.utc)
 STORED_SCORES = "stored-scores"  # the run of predictions made from the table of scores
@@ -82,9 +83,10 @@ def route_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- live flights ---------------------------------------------------------------------------
 
-def history_lookups(spark: SparkSession, tables_dir: str):
-    raw = raw_flights(spark, tables_dir)
-    return layers.route_stats(layers.silver_core(raw)), layers.airline_names(raw)
+def history_lookups(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Route means and airline names of the flight history, from sums that are kept over sessions."""
+    use_utc(spark)
+    return lookups.history_lookups(spark, table_path(tables_dir, "flight_records"), RAW_FLIGHT_SCHEMA, lasting_path(spark, tables_dir, "history_sums"))
 
 
 def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,8 +101,7 @@ def live_silver_frame(spark: SparkSession, tables_dir: str, feed_df: DataFrame |
 def airline_name_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each live airline code with the name history gives it, else the code."""
     codes = live.feed_airline_codes(live.feed_flights(feed(spark, tables_dir))).distinct()
-    names = layers.airline_names(raw_flights(spark, tables_dir))
-    joined = codes.join(F.broadcast(names), "airline_code", "left")
+    joined = codes.join(history_lookups(spark, tables_dir)[1], "airline_code", "left")
     return joined.select("airline_code", F.coalesce("history_name", "airline_code").alias("airline_name"),
                          F.col("history_name").isNotNull().alias("from_history"))
 
@@ -110,7 +111,7 @@ def live_feed_to_silver(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_O
     silver = live_silver_frame(spark, tables_dir)
     passed, _ = profile.schema_passes(silver, SILVER_SCHEMA)
     stamped = files.stamp_audit(silver, as_of, "api", passed)
-    return files.append_run(stamped, lasting_path(spark, tables_dir, "live_lookups_silver"), f"api-{as_of:%Y%m%dT%H%M%S}")
+    return runs.append_run(stamped, lasting_path(spark, tables_dir, "live_lookups_silver"), f"api-{as_of:%Y%m%dT%H%M%S}")
 
 
 def live_gold_rows(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -121,7 +122,7 @@ def live_gold_rows(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) ->
     all_present = ready.agg(F.bool_and("present")).first()[0]
     stamped = files.stamp_audit(gold, as_of, "api", bool(all_present))
     path = lasting_path(spark, tables_dir, "live_lookups_gold")
-    return files.append_run(stamped, path, f"api-{as_of:%Y%m%dT%H%M%S}").select(*gold.columns)
+    return runs.append_run(stamped, path, f"api-{as_of:%Y%m%dT%H%M%S}").select(*gold.columns)
 
 
 def feature_readiness(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,17 +130,19 @@ def feature_readiness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def layer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows per live layer of one run and each layer's validation status."""
+    """Rows per live layer of one run and each layer's validation status, counted while the Gold layer is written."""
     feed_df = feed(spark, tables_dir)
-    silver = live_silver_frame(spark, tables_dir, feed_df)
+    calendar = live.feed_calendar(spark, feed_df)
+    seen = {layer: Observation(f"{layer}_rows") for layer in ("raw", "silver", "gold")}
+    count = F.count(F.lit(1)).alias("n")
+    flights = live.feed_flights(feed_df).observe(seen["raw"], count)
+    silver = live.flights_to_silver(spark, flights, *history_lookups(spark, tables_dir), calendar).observe(seen["silver"], count)
+    gold = live.live_gold(silver).where(F.col("phase") == "in_flight").observe(seen["gold"], count)
+    files.write_layer(gold, work_path(spark, "live_gold"))
     silver_ok, _ = profile.schema_passes(silver, SILVER_SCHEMA)
-    ready = profile.feature_readiness(live.gold_before_defaults(silver), REQUIRED_FEATURES)
-    gold_ok = bool(ready.agg(F.bool_and("present")).first()[0])
-    counts = live.feed_flights(feed_df).agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    gold_n = live.live_gold(silver).where(F.col("phase") == "in_flight").count()
-    return spark.createDataFrame(
-        [("raw", int(counts), True), ("silver", int(silver.count()), bool(silver_ok)), ("gold", int(gold_n), gold_ok)],
-        "layer string, n_rows bigint, passed boolean")
+    passed = {"raw": True, "silver": silver_ok, "gold": set(REQUIRED_FEATURES) <= set(live.gold_before_defaults(silver).columns)}
+    return spark.createDataFrame([(layer, int(o.get["n"]), passed[layer]) for layer, o in seen.items()],
+                                 "layer string, n_rows bigint, passed boolean")
 
 
 def manual_requests_to_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -239,12 +242,26 @@ def long(spark, tables_dir) -> DataFrame:
 
 def predictions_wide(spark, tables_dir):
     """Wide predictions of the stored scores, appended to the wide predictions table."""
-    return files.append_run(wide(spark, tables_dir), lasting_path(spark, tables_dir, "predictions_wide"), STORED_SCORES)
+    return runs.append_run(wide(spark, tables_dir), lasting_path(spark, tables_dir, "predictions_wide"), STORED_SCORES)
+
+
+def settled_predictions(spark, tables_dir) -> DataFrame:
+    """The wide predictions of all runs, with the outcomes that later responses have revealed.
+
+    Outcomes are a table of their own, so no run that writes its predictions
+    again can undo them.
+    """
+    from delaycast.functions import risk
+    nothing = T.StructType([*to_wide(scores(spark, tables_dir)).schema.fields, T.StructField("run", T.StringType())])
+    stored = runs.read_runs(spark, lasting_path(spark, tables_dir, "predictions_wide"), nothing)
+    outcomes = runs.read_runs(spark, lasting_path(spark, tables_dir, "flight_outcomes"), live.OUTCOMES).drop("run")
+    label = F.coalesce("label", risk.delay_label(F.col("feed_delay")))
+    return stored.join(outcomes, FLIGHT_KEY, "left").withColumns({"label": label, "actual_delayed": risk.actual_delayed(label)}).select(*stored.columns)
 
 
 def predictions_long(spark, tables_dir):
     """Long predictions, appended to their own table (apart from the wide one)."""
-    return files.append_run(long(spark, tables_dir), lasting_path(spark, tables_dir, "predictions_long"), STORED_SCORES)
+    return runs.append_run(long(spark, tables_dir), lasting_path(spark, tables_dir, "predictions_long"), STORED_SCORES)
 
 
 def recommendations(spark, tables_dir, min_gain=10.0, k=5, as_of=None) -> DataFrame:
@@ -258,7 +275,7 @@ def recommend_alternatives(spark, tables_dir, min_gain=10.0, k=5, as_of=None):
     if as_of is None:  # no scores, no run
         return recommendations(spark, tables_dir, min_gain, k)
     path = lasting_path(spark, tables_dir, "recommendations")
-    return files.append_run(recommendations(spark, tables_dir, min_gain, k, as_of), path, f"scores-{as_of:%Y%m%dT%H%M%S}")
+    return runs.append_run(recommendations(spark, tables_dir, min_gain, k, as_of), path, f"scores-{as_of:%Y%m%dT%H%M%S}")
 
 
 def nearby_alternatives(spark, tables_dir, window_hours=3, min_gain=10.0, k=5):
@@ -478,19 +495,23 @@ def _fingerprint(df: DataFrame) -> str:
     return f"{n}-{(a or 0) & (1 << 64) - 1:016x}-{int(b or 0) & (1 << 64) - 1:016x}"
 
 
-def experiment_bundle(spark, tables_dir, **kw):
-    """The stored bundle and run table for the flight history as it is now, trained on first use."""
+def experiment_bundle(spark, tables_dir, **settings):
+    """The stored bundle and run table for the flight history as it is now and the given settings of the search.
+
+    It is trained on first use and lasts over sessions, as does the table of all
+    runs, ``experiment_runs``.
+    """
     from delaycast.operators.training import Bundle, run_experiments
-    run_id = _fingerprint(raw_flights(spark, tables_dir))
-    path = work_path(spark, f"bundle-{run_id}", fresh=False)
-    if files.path_exists(spark, f"{path}/runs/_SUCCESS"):
-        return Bundle.load(spark, path), spark.read.parquet(f"{path}/runs")
-    bundle, runs = run_experiments(_gold_in_flight(spark, tables_dir), **kw)
-    bundle.save(spark, path)
-    files.write_layer(runs, f"{path}/runs")
-    runs = spark.read.parquet(f"{path}/runs")
-    files.replace_partitions(runs.withColumn("run_id", F.lit(run_id)), work_path(spark, "experiment_runs", fresh=False), ["run_id"])
-    return Bundle.load(spark, path), runs
+    chosen = "".join(f"-{name}{value}" for name, value in sorted(settings.items()))
+    run = _fingerprint(raw_flights(spark, tables_dir)) + chosen
+    history = lasting_path(spark, tables_dir, "experiment_runs")
+    path = lasting_path(spark, tables_dir, f"bundles/{run}")
+    if run not in runs.valid_runs(spark, history):  # the run is listed last, so its bundle is whole
+        bundle, table = run_experiments(_gold_in_flight(spark, tables_dir), **settings)
+        bundle.save(spark, path)
+        runs.append_run(table, history, run)
+    table = runs.read_runs(spark, history).where(F.col("run") == run).drop("run")
+    return Bundle.load(spark, path), table
 
 
 def experiment_run(spark, tables_dir):
@@ -546,8 +567,8 @@ def score_live_flights(spark, tables_dir, as_of=DEFAULT_AS_OF, batch_id=None):
     gold = live.live_gold(live_silver_frame(spark, tables_dir)).where(F.col("phase") == "in_flight")
     batch = int(batch_id if batch_id is not None else as_of.timestamp())
     w = to_wide(score_gold(bundle, gold, as_of, batch), dedupe=False)
-    preds = files.append_run(w, lasting_path(spark, tables_dir, "predictions_wide"), f"live-{batch}")
-    files.append_run(recommend(preds, as_of), lasting_path(spark, tables_dir, "recommendations"), f"live-{batch}")
+    preds = runs.append_run(w, lasting_path(spark, tables_dir, "predictions_wide"), f"live-{batch}")
+    runs.append_run(recommend(preds, as_of), lasting_path(spark, tables_dir, "recommendations"), f"live-{batch}")
     return preds
 
 
@@ -622,7 +643,7 @@ def feed_stream_to_silver(spark, tables_dir, max_files_per_trigger=None):
 
 def stream_score_feed(spark, tables_dir, max_files_per_trigger=None):
     """Score landed responses as a stream with the stored bundle; predictions of every micro-batch."""
-    from delaycast.streaming.score_stream import stream_score_feed as run
+    from delaycast.streaming.score_stream import stored_predictions, stream_score_feed as run
     bundle, _ = experiment_bundle(spark, tables_dir)
     routes, names = history_lookups(spark, tables_dir)
     root = lasting_path(spark, tables_dir, "score_stream")
@@ -630,7 +651,7 @@ def stream_score_feed(spark, tables_dir, max_files_per_trigger=None):
         f"{root}/recommendations", f"{root}/checkpoint", score_gold, max_files_per_trigger)
     if not files.path_exists(spark, f"{root}/predictions"):
         return to_wide(scores(spark, tables_dir)).limit(0)
-    return spark.read.parquet(f"{root}/predictions").select(*WIDE_COLUMNS)
+    return stored_predictions(spark, f"{root}/predictions")
 
 
 def route_day_delay_outlook(spark, tables_dir):

@@ -3,7 +3,8 @@
 Spark's overwrite clears its target before writing, so jobs never overwrite a
 published layer in place: each run writes a new folder and the catalog table
 is then pointed at it (``register_table``).  A failed write leaves the
-previous folder, and the table on it, untouched.  Appends only add files.
+previous folder, and the table on it, untouched.  Tables that grow run by run
+are in ``runs``; only a retried micro-batch replaces its own partition in place.
 """
 
 from __future__ import annotations
@@ -94,17 +95,6 @@ def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
     return name
 
 
-def append_run(df: DataFrame, path: str, run: str) -> DataFrame:
-    """Add one run's rows to the lasting table at ``path`` and return them as stored.
-
-    The table has one partition per run.  A repeated run replaces its own rows,
-    also when it has none, and leaves those of other runs alone.
-    """
-    own = f"{path}/run={run}"
-    df.write.mode("overwrite").parquet(own)
-    return df.sparkSession.read.schema(df.schema).parquet(own)
-
-
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> str:
     """Overwrite only the partitions present in ``df``: a retried batch replaces its own output."""
     (df.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -10,12 +10,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from delaycast.operators.scoring import predictions_wide
 from delaycast.schemas import FLIGHT_KEY
-from delaycast.sources import files
+from delaycast.sources import runs
 from delaycast.streaming.feed_stream import landed_files
 
+ALERTS = ("airline_code string, fl_number int, origin_airport_code string, destination_airport_code string, flight_date date, "
+          "alerted_at timestamp, alert_probability decimal(5,2)")
+
 
 def first_alerts(alerts: DataFrame) -> DataFrame:
     """The earliest alert per flight, of several at the same time the one with the greatest probability."""
@@ -28,7 +32,7 @@ def write_alerts(batch: DataFrame, alerts: str, batch_id: int) -> None:
     """Keep the alerts that one batch of model scores raises."""
     high = predictions_wide(batch, dedupe=False).where("delay_risk_in_flight = 'High'").select(
         *FLIGHT_KEY, F.col("prediction_timestamp").alias("alerted_at"), F.col("probability_delay_in_pct").alias("alert_probability"))
-    files.append_run(first_alerts(high), alerts, f"batch-{batch_id}")
+    runs.append_run(first_alerts(high), alerts, f"batch-{batch_id}")
 
 
 def stream_alerts(spark: SparkSession, source: str, alerts: str, checkpoint: str,
@@ -38,4 +42,4 @@ def stream_alerts(spark: SparkSession, source: str, alerts: str, checkpoint: str
     (landed_files(spark, source, schema, max_files_per_trigger).writeStream
      .foreachBatch(lambda batch, batch_id: write_alerts(batch, alerts, batch_id))
      .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
-    return first_alerts(spark.read.parquet(alerts))
+    return first_alerts(runs.read_runs(spark, alerts, T.StructType.fromDDL(ALERTS)))

@@ -12,6 +12,7 @@ from delaycast.operators.drift import feature_drift
 from delaycast.plans import jobs, live_jobs
 from delaycast.schemas import FEED_SCHEMA, SILVER_SCHEMA
 from delaycast.session import lasting_path
+from delaycast.sources import runs
 from delaycast.streaming.alerts import stream_alerts
 
 NOW = dt.datetime(2026, 3, 4)
@@ -53,7 +54,7 @@ def test_requests_get_equal_answers_whatever_their_spelling(spark, lookups, smal
     assert answers[3].probability_delay_pre_pct == answers[1].probability_delay_pre_pct
     assert answers[3].probability_delay_in_pct > answers[1].probability_delay_in_pct
     assert answers[4][1:] == (False, "missing_field", *[None] * 8) and answers[5].reason == "bad_date"
-    assert spark.read.parquet(f"{tmp_path}/wide").count() == 3
+    assert runs.read_runs(spark, f"{tmp_path}/wide").count() == 3
 
 
 def _score(batch, number, in_flight, arrival=None, day=dt.date(2026, 3, 5), hour=0):
@@ -78,11 +79,17 @@ def test_outcomes_come_from_the_latest_response_that_knows_them(spark):
         (1, 1, False, 10.0, "feed"), (1, 1, True, None, None), (1, 2, False, 40.0, "feed"), (1, 3, False, None, None), (2, 1, False, 7.0, "score")]
 
 
-def test_settled_outcomes_reach_the_wide_predictions(spark, folder):
+def test_settled_outcomes_stay_whatever_is_written_later(spark, folder):
+    known = lambda df: df.where("actual_delayed is not null").count()
+    before = known(jobs.predictions_wide(spark, folder))
     rows = live_jobs.settle_predictions(spark, folder)
-    stored = spark.read.parquet(lasting_path(spark, folder, "predictions_wide")).where(F.col("run") == jobs.STORED_SCORES)
-    assert rows.count() == stored.count() == jobs.scores(spark, folder).distinct().count()
-    assert rows.where("actual_delayed is not null").count() == stored.where("actual_delayed is not null").count()
+    assert rows.count() == jobs.scores(spark, folder).distinct().count() and known(rows) > before
+    live_run = jobs.wide(spark, folder).withColumn("actual_delayed", F.lit(None).cast("string")).withColumn("label", F.lit(None).cast("double"))
+    runs.append_run(live_run, lasting_path(spark, folder, "predictions_wide"), "live-1")
+    jobs.predictions_wide(spark, folder)  # writes its run again, without the outcomes
+    stored = jobs.settled_predictions(spark, folder)
+    assert known(stored.where(F.col("run") == jobs.STORED_SCORES)) == known(rows)
+    assert known(stored.where("run = 'live-1'")) > 0 and stored.count() == 2 * rows.count()
 
 
 def test_alerts_match_sql_in_any_order_and_after_restarts(spark, folder, tmp_path):
@@ -119,9 +126,23 @@ def test_replayed_history_stays_the_same(spark, folder):
 
 def test_lookups_of_several_runs_stay_side_by_side(spark, folder):
     def stored():
-        return {r.run: r.n for r in spark.read.parquet(lasting_path(spark, folder, "live_lookups_silver")).groupBy("run").agg(F.count("*").alias("n")).collect()}
+        return {r.run: r.n for r in runs.read_runs(spark, lasting_path(spark, folder, "live_lookups_silver")).groupBy("run").agg(F.count("*").alias("n")).collect()}
     n = jobs.live_feed_to_silver(spark, folder).count()
     jobs.live_feed_to_silver(spark, folder, dt.datetime(2026, 4, 2))
     jobs.live_feed_to_silver(spark, folder, dt.datetime(2026, 4, 2))
     requests = live_jobs.manual_requests_to_silver(spark, folder).count()
     assert stored() == {"api-20260401T000000": n, "api-20260402T000000": n, "manual-20260401T000000": requests}
+
+
+def test_replayed_days_lose_what_they_no_longer_add(spark, folder, tmp_path):
+    """With no flight High any more, the recommendations of earlier runs go."""
+    feed, scores = jobs.feed(spark, folder), jobs.scores(spark, folder)
+    spark.read.parquet(f"{folder}/flight_records.parquet").limit(500).write.parquet(f"{tmp_path}/flight_records.parquet")
+    feed.write.parquet(f"{tmp_path}/feed_responses.parquet")
+    risky = [_score(1, 1, 0.9), _score(1, 2, 0.1)]
+    counts = []
+    for rows in (risky, [(*r[:-2], 0.1, 0.1) for r in risky]):
+        spark.createDataFrame(rows, scores.schema).write.mode("overwrite").parquet(f"{tmp_path}/flight_scores.parquet")
+        report = live_jobs.live_history_backfill(spark, str(tmp_path)).where("table_name = 'recommendations'")
+        counts.append(report.agg(F.sum("n_rows")).first()[0])
+    assert counts == [1, 0] and spark.table("recommendations").count() == 0

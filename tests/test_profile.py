@@ -71,3 +71,13 @@ def test_leaderboard_agrees_with_metrics(spark, tables):
     positive = {r.model: r for r in jobs.classification_metrics(spark, folder).where("class_label = 1").collect()}
     assert set(board) == set(positive) and sorted(r["rank"] for r in board.values()) == list(range(1, len(board) + 1))
     assert all((board[m].accuracy, board[m].f1_1) == (positive[m].accuracy, positive[m].f1) for m in board)
+
+
+def test_correlations_of_large_values_with_little_spread(spark):
+    draw = np.random.default_rng(2)
+    a = draw.normal(size=4000)
+    b = 0.3 * a + draw.normal(size=4000)
+    rows = spark.createDataFrame([(None, float(1e8 + x), float(-1e8 + y)) for x, y in zip(a, b, strict=True)], "FL_DATE date, a double, b double")
+    want = np.corrcoef(1e8 + a, -1e8 + b)[0, 1]
+    got = {(r.col_a, r.col_b): r.r for r in profile.correlation_matrix(rows, ["a", "b"]).collect()}
+    assert abs(got["a", "b"] - want) < 1e-9 and abs(got["a", "a"] - 1) < 1e-9
