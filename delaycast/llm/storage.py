@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,3 +24,10 @@ def apart(df: DataFrame) -> DataFrame:
     Spark can't split a hot key there.  With this step between them it can.
     """
     return df.repartition(F.xxhash64(*df.columns))
+
+
+def shared_folder(folder: str):
+    """The file system of a folder on any storage that Arrow reaches, and the path there, for use inside tasks."""
+    from pyarrow.fs import FileSystem
+
+    return FileSystem.from_uri(re.sub("^file:/+", "/", folder))

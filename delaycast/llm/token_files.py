@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from delaycast.llm.storage import stored
+from delaycast.llm.storage import shared_folder, stored
 from delaycast.llm.words import slices
 from delaycast.session import work_path
 
@@ -39,7 +39,11 @@ REMEMBERED, SHORT = 700_000, 12
 
 
 class Encoder:
-    """Token ids as bytes; recurring pieces between spaces are encoded once."""
+    """Token ids as bytes; recurring pieces between spaces are encoded once.
+
+    A piece that begins a text has a space before it here, and all others have
+    lost theirs.
+    """
 
     def __init__(self, tokenizer: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
@@ -48,25 +52,25 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(tokenizer)
         self.tokenizer.encode_special_tokens = True  # names of special tokens in a text are plain text
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[str, bytes] = {}  # by the piece without the space before it
+        self.known: dict[str, bytes] = {}
 
-    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+    def _encode_pieces(self, pieces: list[str]) -> dict[str, bytes]:
+        texts = [piece[1:] if piece[:1] == " " else " " + piece for piece in pieces]
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         flat = np.fromiter(chain.from_iterable(ids), dtype=self.kind).tobytes()
         ends = [0, *accumulate(len(i) * self.kind.itemsize for i in ids)]
-        return [flat[a:b] for a, b in pairwise(ends)]
+        return dict(zip(pieces, [flat[a:b] for a, b in pairwise(ends)], strict=True))
 
-    def encode(self, text: str) -> bytes:
-        first, *pieces = SPACE.split(text) if OTHER_SPACE.search(text) else text.split(" ")
-        found = list(map(self.known.get, pieces))
-        new = list({p for p, ids in zip(pieces, found, strict=True) if ids is None}) if None in found else []
-        start, *ids = self._encode_pieces([first, *(" " + p for p in new)])
-        if new:
-            own = dict(zip(new, ids, strict=True))
-            found = [own[p] if ids is None else ids for p, ids in zip(pieces, found, strict=True)]
-            if len(self.known) < REMEMBERED:  # frequent pieces come early
-                self.known.update((p, ids) for p, ids in own.items() if len(p) <= SHORT)
-        return start + b"".join(found)
+    def encode(self, texts: list[str]) -> list[bytes]:
+        split = [SPACE.split(t) if OTHER_SPACE.search(t) else t.split(" ") for t in texts]
+        for pieces in split:
+            pieces[0] = " " + pieces[0]
+        found = [list(map(self.known.get, pieces)) for pieces in split]
+        new = self._encode_pieces(list({p for pieces, ids in zip(split, found, strict=True) if None in ids for p, i in zip(pieces, ids, strict=True) if i is None}))
+        if len(self.known) < REMEMBERED:  # frequent pieces come early
+            self.known.update((piece, ids) for piece, ids in new.items() if len(piece) <= SHORT)
+        return [b"".join([new[p] if i is None else i for p, i in zip(pieces, ids, strict=True)] if None in ids else ids)
+                for pieces, ids in zip(split, found, strict=True)]
 
 
 @lru_cache(maxsize=1)
@@ -75,13 +79,6 @@ def encoder_of(tokenizer: str) -> Encoder:
     return Encoder(tokenizer)
 
 
-def _open(folder: str):
-    """The file system of a folder on any storage that Arrow reaches, and the path there."""
-    from pyarrow.fs import FileSystem
-
-    return FileSystem.from_uri(re.sub("^file:/+", "/", folder))
-
-
 def _mapped(system, path: str, kind: str) -> np.ndarray:
     local = system.type_name == "local"
     source = pa.memory_map(path) if local else system.open_input_file(path)
@@ -96,7 +93,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     open to all executors.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _open(folder)
+        system, root = shared_folder(folder)
         shard, encoder = f"{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex[:12]}", None
         sizes, ids = [np.zeros(1, np.int64)], []
         for batch in batches:
@@ -106,7 +103,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
                     end = np.array([end_id], dtype=encoder.kind).tobytes()
                     system.create_dir(root, recursive=True)
                     out = system.open_output_stream(f"{root}/{shard}.bin")
-                encoded = [encoder.encode(t or "") + end for t in part.column("text").to_pylist()]
+                encoded = [ids + end for ids in encoder.encode(part.column("text").fill_null("").to_pylist())]
                 out.write(b"".join(encoded))
                 sizes.append(np.array([len(e) for e in encoded]) // encoder.kind.itemsize)
                 ids.append(part.column("doc_id").fill_null(-1).to_numpy())
@@ -127,7 +124,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
 def read_token_files(shards: DataFrame, folder: str) -> DataFrame:
     """Read documents back: doc_id, start (ids of all documents before it), n_tokens, ids_crc32 (of 32-bit ids)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _open(folder)
+        system, root = shared_folder(folder)
         for batch in batches:
             for row in batch.to_pylist():
                 ids = _mapped(system, f"{root}/{row['shard']}.bin", f"<u{row['width']}")

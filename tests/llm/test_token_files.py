@@ -13,9 +13,10 @@ FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 def test_pieces_join_to_the_ids_of_whole_texts():
     plain, encoder, rng = Tokenizer.from_file(FILE), Encoder(FILE), random.Random(5)
     parts = ["tea", "It's", " ", "  ", "\n", "\t", "42", "é", "ß!", " ", "'ll", "...", "日本", "🙂", "a" * 300, "\r\n", " "]
-    for _ in range(1500):
-        text = "".join(rng.choice(parts) + rng.choice(["", " "]) for _ in range(rng.randrange(12)))
-        assert np.frombuffer(encoder.encode(text), encoder.kind).tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
+    texts = ["".join(rng.choice(parts) + rng.choice(["", " "]) for _ in range(rng.randrange(12))) for _ in range(1500)]
+    for first in range(0, len(texts), 100):
+        for text, ids in zip(texts[first:first + 100], encoder.encode(texts[first:first + 100]), strict=True):
+            assert np.frombuffer(ids, encoder.kind).tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 def test_files_return_every_document_in_order(spark, documents):
