@@ -19,9 +19,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delaycast.llm.storage import apart, stored
+from delaycast.llm.storage import apart, shared_folder, stored
 
 RECORDS_PER_FILE = 5000
+BATCH_BYTES = 4 << 20  # payloads that a reading task holds at a time
 END = "\r\n"
 
 
@@ -33,7 +34,7 @@ def base32_sha1(payload: Column) -> Column:
 
 
 def resolve_revisits(headers: DataFrame, least_bytes: int = 0) -> DataFrame:
-    """The captures that repeat an earlier payload: page_id, refers_to, refers_to_url.
+    """The captures that repeat an earlier payload: page_id, payload_digest, refers_to, refers_to_url, each once.
 
     ``headers`` has page_id, url, payload_digest and payload_bytes.  Payloads
     under ``least_bytes`` are never shared.
@@ -41,7 +42,7 @@ def resolve_revisits(headers: DataFrame, least_bytes: int = 0) -> DataFrame:
     headers = headers.where(F.col("payload_bytes") >= least_bytes)
     originals = headers.groupBy("payload_digest").agg(F.min("page_id").alias("refers_to"), F.min_by("url", "page_id").alias("refers_to_url"), F.count("*").alias("n"))
     repeated = apart(originals.where("n > 1").drop("n"))
-    return headers.join(repeated, "payload_digest").where("page_id > refers_to").select("page_id", "refers_to", "refers_to_url")
+    return headers.join(repeated, "payload_digest").where("page_id > refers_to").select("page_id", "payload_digest", "refers_to", "refers_to_url").distinct()
 
 
 def _lines(*lines: tuple[str, Column]) -> Column:
@@ -50,7 +51,7 @@ def _lines(*lines: tuple[str, Column]) -> Column:
 
 
 def write_archives(pages: DataFrame, folder: str, captured: str, least_bytes: int = 0) -> None:
-    """Write a record for each row of page_id, url and html; ``captured`` is the time of the crawl.
+    """Write a record for each row of page_id, url and html, repeated rows included; ``captured`` is the time of the crawl.
 
     A null html is an empty payload and a null url becomes the record's own id.
     """
@@ -77,7 +78,7 @@ def write_archives(pages: DataFrame, folder: str, captured: str, least_bytes: in
             ("Content-Length", F.octet_length(answer) + F.when(again, 0).otherwise(F.col("payload_bytes"))),
         ),
         F.lit(END), answer, F.when(again, "").otherwise(F.col("html")))
-    rows = pages.join(revisits, "page_id", "left").select(record.alias("value"))
+    rows = pages.join(revisits, ["page_id", "payload_digest"], "left").select(record.alias("value"))
     rows.write.option("lineSep", END + END).option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
 
 
@@ -108,19 +109,25 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     number = lambda name: int(m[1]) if (m := re.search(r"page:(-?\d+)", name or "")) else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for content in batch.column("content"):
-                rows = []
-                for record, answer, payload in parse_archive(io.BufferedReader(gzip.open(pa.BufferReader(content.as_buffer())))):
+        system, root = shared_folder(folder)
+        for name in (name for batch in batches for name in batch.column("name").to_pylist()):
+            rows, size = [], 0
+            with system.open_input_stream(f"{root}/{name}", compression=None) as packed:
+                for record, answer, payload in parse_archive(io.BufferedReader(gzip.open(packed))):
                     again = record["warc-type"] == "revisit"
                     digest = record["warc-payload-digest"].removeprefix("sha1:") if again else base64.b32encode(hashlib.sha1(payload).digest()).decode()
                     rows.append({
                         "page_id": number(record.get("warc-record-id")), "url": record["warc-target-uri"],
                         "payload_bytes": int(answer["content-length"]) if again else len(payload), "payload_digest": digest,
                         "record_type": record["warc-type"], "refers_to": number(record.get("warc-refers-to")), "html": None if again else payload.decode()})
-                yield pa.RecordBatch.from_pylist(rows, schema)
+                    size += len(payload) + 500
+                    if size > BATCH_BYTES:
+                        yield pa.RecordBatch.from_pylist(rows, schema)
+                        rows, size = [], 0
+            yield pa.RecordBatch.from_pylist(rows, schema)
 
     schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
                         ("record_type", pa.string()), ("refers_to", pa.int64()), ("html", pa.string())])
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(folder).select("content")
+    names = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(folder).select(F.regexp_extract("path", "[^/]+$", 0).alias("name"))
+    files = names.repartition(F.xxhash64("name"))  # archives are read one by one, as streams
     return files.mapInArrow(run, "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, html string")

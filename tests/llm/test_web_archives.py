@@ -28,6 +28,15 @@ def test_archives_return_each_page(spark, tmp_path):
         assert len(rows) == len(PAGES)
 
 
+def test_repeated_rows_get_a_record_each(spark, tmp_path):
+    """Rows given twice, also two payloads under one id, and pages of a megabyte."""
+    rows = [(1, "http://a", "x"), (2, "http://b", "x"), (2, "http://b", "x"), (2, "http://b", "y"), *[(i, "http://c", f"{i}" + "z" * (1 << 20)) for i in range(3, 15)]]
+    write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{tmp_path}/twice", "2024-05-01T00:00:00Z")
+    got = [(r.page_id, r.record_type, r.refers_to, r.payload_bytes) for r in read_archives(spark, f"{tmp_path}/twice").collect()]
+    assert sorted(got, key=str) == sorted([(1, "response", None, 1), (2, "revisit", 1, 1), (2, "revisit", 1, 1), (2, "response", None, 1),
+                                           *[(r[0], "response", None, len(r[2])) for r in rows[4:]]], key=str)
+
+
 def test_no_pages(spark, tmp_path):
     write_archives(spark.createDataFrame([], "page_id long, url string, html string"), f"{tmp_path}/none", "2024-05-01T00:00:00Z")
     assert read_archives(spark, f"{tmp_path}/none").count() == 0
