@@ -12,25 +12,12 @@ from delaycast.functions.clock import hhmm_to_hour
 from delaycast.functions.risk import delay_label
 from delaycast.schemas import GOLD_COLUMNS, RAW_FLIGHT_COLUMNS, SILVER_COLUMNS
 
-# Outcome and identifier columns that Silver leaves out: they are known only after
-# the flight, or duplicate other columns.
-LEAKAGE_COLUMNS = [
-    "AIRLINE_DOT", "DOT_CODE", "ORIGIN_CITY", "DEST_CITY", "DEP_TIME", "TAXI_OUT", "WHEELS_OFF",
-    "WHEELS_ON", "TAXI_IN", "ARR_TIME", "CANCELLED", "CANCELLATION_CODE", "DIVERTED",
-    "ELAPSED_TIME", "AIR_TIME", "DELAY_DUE_CARRIER", "DELAY_DUE_WEATHER", "DELAY_DUE_NAS",
-    "DELAY_DUE_SECURITY", "DELAY_DUE_LATE_AIRCRAFT", "bronze_ingestion_timestamp",
-]
-
 
 def bronze_ingest(raw: DataFrame, as_of) -> DataFrame:
     """Every raw column as it is, plus ``bronze_ingestion_timestamp`` = as_of."""
     return raw.select(*RAW_FLIGHT_COLUMNS, F.lit(as_of).cast("timestamp").alias("bronze_ingestion_timestamp"))
 
 
-def drop_leakage(df: DataFrame) -> DataFrame:
-    return df.select(*[c for c in df.columns if c not in LEAKAGE_COLUMNS])
-
-
 def clean_code(c) -> F.Column:
     """Trimmed, upper-cased code."""
     return F.upper(F.trim(c))
@@ -41,7 +28,10 @@ def nan_to_null(c) -> F.Column:
 
 
 def standardize(df: DataFrame) -> DataFrame:
-    """Renamed Silver columns from the raw names, codes trimmed and upper-cased."""
+    """Renamed Silver columns from the raw names, codes trimmed and upper-cased.
+
+    Columns known only after the flight are left out, but for the two delays.
+    """
     return df.select(
         F.col("AIRLINE").alias("airline_name"),
         clean_code(F.col("AIRLINE_CODE")).alias("airline_code"),

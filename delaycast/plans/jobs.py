@@ -9,6 +9,7 @@ register it in the catalog and return the layer as read back.
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from delaycast.plans import reports
 from delaycast.schemas import (FEED_SCHEMA, FLIGHT_KEY, RAW_FLIGHT_SCHEMA, REQUIRED_FEATURES,
                                SILVER_SCHEMA, WIDE_COLUMNS)
 from delaycast.session import lasting_path, table_path, use_utc, work_path
-from delaycast.sources import files, runs
+from delaycast.sources import deliveries, files, runs
 
 DEFAULT_AS_OF = datetime(2026, 4, 1, tzinfo=timezone.utc)
 STORED_SCORES = "stored-scores"  # the run of predictions made from the table of scores
@@ -59,6 +60,25 @@ def bronze_ingest(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) ->
     return _publish(spark, bronze, "bronze_flights")
 
 
+def load_flight_texts(spark: SparkSession, folders: dict[str, str], table: str) -> DataFrame:
+    """Load monthly deliveries (a folder for csv, one for json) into the lasting Bronze table ``table``; returns all it holds.
+
+    Records that do not fit the 32 columns go to ``table``-quarantine.
+    """
+    use_utc(spark)
+    for fmt, folder in folders.items():
+        deliveries.load_deliveries(deliveries.read_deliveries(spark, folder, fmt, RAW_FLIGHT_SCHEMA), table, f"{table}-quarantine")
+    return runs.read_runs(spark, table).select(*RAW_FLIGHT_SCHEMA.names, F.col("delivery").cast("string"))
+
+
+def text_matrices(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
+    """Training matrices of any width from text, by split; their report is published as ``matrix_report``."""
+    matrices = [deliveries.read_training_matrix(spark, folder).select(F.lit(split).alias("split"), "features", "label") for split, folder in folders.items()]
+    rows = reduce(DataFrame.unionByName, matrices)
+    _publish(spark, deliveries.matrix_report(rows), "matrix_report")
+    return rows
+
+
 def silver_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 23-column Silver layer, partitioned by year so later jobs can prune."""
     return _publish(spark, silver_frame(spark, tables_dir), "silver_flights", partition_by=["flight_year"])

@@ -38,10 +38,10 @@ def format_for(path: str, default: str = "parquet") -> str:
 
 
 def read_source(spark: SparkSession, path: str, schema: T.StructType | None = None,
-                fmt: str | None = None) -> DataFrame:
+                fmt: str | None = None, infer: bool = True) -> DataFrame:
     """Read a file or folder, choosing the reader by suffix; a missing path raises.
 
-    CSV is read with a header; with no schema given its types are inferred.
+    CSV is read with a header; with no schema given its types are inferred, or all text.
     """
     if not path_exists(spark, path):
         raise SourceMissing(path)
@@ -50,24 +50,10 @@ def read_source(spark: SparkSession, path: str, schema: T.StructType | None = No
     if schema is not None and fmt != "text":
         reader = reader.schema(schema)
     if fmt == "csv":
-        return reader.option("header", True).option("inferSchema", schema is None).csv(path)
+        return reader.option("header", True).option("inferSchema", infer and schema is None).csv(path)
     return reader.format(fmt).load(path)
 
 
-def read_table(spark: SparkSession, name: str, fallback_path: str | None = None,
-               view: bool = True) -> DataFrame:
-    """A catalog table, or the files at ``fallback_path``; optionally a temp view for SQL."""
-    if spark.catalog.tableExists(name):
-        df = spark.table(name)
-    elif fallback_path is not None:
-        df = read_source(spark, fallback_path)
-    else:
-        raise SourceMissing(name)
-    if view:
-        df.createOrReplaceTempView(name.split(".")[-1])
-    return df
-
-
 def write_layer(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> str:
     """Full overwrite of the folder at ``path``; give it a new folder per run to keep the old one safe."""
     writer = df.write.format(fmt).mode("overwrite")
@@ -109,11 +95,3 @@ def stamp_audit(df: DataFrame, as_of, mode: str, passed: bool) -> DataFrame:
         "lookup_mode": F.lit(mode),
         "silver_validation_passed": F.lit(bool(passed)),
     })
-
-
-def read_training_matrix(spark: SparkSession, path: str) -> DataFrame:
-    """A numeric training matrix whose last column is the target, as (features..., target)."""
-    df = read_source(spark, path)
-    cols = df.columns
-    return df.select(*[F.col(c).cast("double").alias(c) for c in cols[:-1]],
-                     F.col(cols[-1]).cast("double").alias("target"))
