@@ -19,6 +19,7 @@ from delaycast.functions.calendar import holiday_calendar as build_calendar, yea
 from delaycast.operators import evaluation as ev
 from delaycast.operators import layers, live, lookups, profile
 from delaycast.operators.recommend import nearby_alternatives as nearby, recommend_alternatives as recommend
+from delaycast.operators.reliability import track_record
 from delaycast.operators.scoring import predictions_long as to_long, predictions_wide as to_wide, scored_wide
 from delaycast.plans import reports
 from delaycast.schemas import (FEED_SCHEMA, FLIGHT_KEY, RAW_FLIGHT_SCHEMA, REQUIRED_FEATURES,
@@ -682,3 +683,8 @@ def route_day_delay_outlook(spark, tables_dir):
 def delay_cause_breakdown(spark, tables_dir):
     """What makes each airline late, over the whole flight history."""
     return profile.delay_cause_breakdown(raw_flights(spark, tables_dir))
+
+
+def flight_track_record(spark, tables_dir):
+    """How reliable each scheduled flight has been over the whole history."""
+    return track_record(raw_flights(spark, tables_dir))
