@@ -2,10 +2,12 @@
 
 Of each 50 words in a row, the ten-word run with the smallest hash is kept as the
 beginning of a suffix, so equal passages keep suffixes at the same words.  The
-suffixes are sorted by their beginnings and compared with their neighbours;
-those with a neighbour of the same beginning are extended to the left and right,
-to all passages of 50 words that chose them.  Passages found twice are repeated.
-Texts that are equal as a whole take part once.
+suffixes are sorted by the words that follow, read as runs of ten, and the runs in
+common with a neighbour tell how far a match can reach to the right: no other
+suffix has more of them in common.  Those with a match are sorted by the words
+before them in the same way, to reach out to the left.  Only passages within both
+reaches are compared as a whole.  Passages found twice are repeated.  Texts that
+are equal as a whole take part once.
 """
 
 from __future__ import annotations
@@ -16,11 +18,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from delaycast.llm.storage import apart, stored
 from delaycast.llm.words import BETWEEN_SPACES, Words, chain, find_words, slices
 
 PASSAGE, RUN = 50, 10
+RUNS = PASSAGE // RUN
+AFTER, BEFORE = ([f"{side}_{i}" for i in range(1, RUNS)] for side in ("after", "before"))
 PLACE = np.uint64((1 << 28) - 1)
 
 
@@ -40,56 +45,79 @@ def chosen_runs(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _suffixes(docs: DataFrame) -> DataFrame:
-    """doc_id, the word a kept suffix begins at and the hash of its first words."""
+    """doc_id, the word a kept suffix begins at, the hash of its first run and of the runs after and before that.
+
+    A run that the text has no room for counts as 0.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 words = find_words(part.column("text"), BETWEEN_SPACES)
                 kept = np.unique(chosen_runs(words)[1])
-                owner = words.documents()[kept]
-                yield pa.RecordBatch.from_arrays([
-                    part.column("doc_id").take(pa.array(owner)), pa.array((kept - words.bounds[owner]).astype(np.int32)),
-                    pa.array(chain(words.hashes, RUN)[kept].view(np.int64))], ["doc_id", "at", "beginning"])
+                owner, runs = words.documents()[kept], chain(words.hashes, RUN)
+                columns = [part.column("doc_id").take(pa.array(owner)), pa.array((kept - words.bounds[owner]).astype(np.int32)), pa.array(runs[kept].view(np.int64))]
+                for step in [RUN * i for i in range(1, RUNS)] + [-RUN * i for i in range(1, RUNS)]:
+                    at = kept + step
+                    inside = (at >= words.bounds[owner]) & (at + RUN <= words.bounds[owner + 1])
+                    found = np.zeros(len(kept), np.uint32)
+                    found[inside] = runs[at[inside]] >> np.uint64(32)
+                    columns.append(pa.array(found.view(np.int32)))
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "at", "beginning", *AFTER, *BEFORE])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, at int, beginning long")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, at int, beginning long, " + ", ".join(f"{name} int" for name in AFTER + BEFORE))
 
 
-def _with_equal_neighbours(suffixes: DataFrame) -> DataFrame:
-    """Sorted suffixes that begin like the one before or after them.
+def _reach(suffixes: DataFrame, side: list[str], name: str) -> DataFrame:
+    """Sort suffixes by their first run and those of one side; ``name`` is how many runs they share with a neighbour.
 
-    The first and last of each task always stay, as their neighbours are
-    elsewhere; the comparison of whole passages decides on them.
+    Suffixes that share none are left out.  The first and last of each task count
+    as sharing all, as their neighbours are elsewhere; the comparison of whole
+    passages decides on them.
     """
+    letters = ["beginning", *side]
+    kept = [f for f in suffixes.schema if f.name not in side]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, held = None, True  # the row whose neighbour is still to come, and whether it stays anyway
+        def result(rows: pa.RecordBatch, common: np.ndarray) -> pa.RecordBatch:
+            columns = [rows.column(f.name) for f in kept] + [pa.array(common.astype(np.int32))]
+            return pa.RecordBatch.from_arrays(columns, [f.name for f in kept] + [name]).filter(pa.array(common > 0))
+
+        last, held = None, len(letters)  # the row whose neighbour is still to come, and what it shares with the one before
         for batch in batches:
             if not batch.num_rows:
                 continue
             rows = batch if last is None else pa.Table.from_batches([last, batch]).combine_chunks().to_batches()[0]
-            values = rows.column("beginning").to_numpy()
-            same = values[1:] == values[:-1]
-            kept = np.concatenate([[held], same]) | np.concatenate([same, [False]])
-            held = bool(same[-1]) if len(same) else held
-            yield rows.slice(0, len(rows) - 1).filter(pa.array(kept[:-1])).select(["doc_id", "at"])
-            last = rows.slice(len(rows) - 1)
+            alike, shared = np.ones(len(rows) - 1, bool), np.zeros(len(rows) - 1, int)
+            for letter in letters:
+                values = rows.column(letter).to_numpy()
+                alike &= values[1:] == values[:-1]
+                shared += alike
+            before = np.concatenate([[held], shared])
+            yield result(rows.slice(0, len(rows) - 1), np.maximum(before[:-1], shared))
+            last, held = rows.slice(len(rows) - 1), before[-1]
         if last is not None:
-            yield last.select(["doc_id", "at"])
+            yield result(last, np.array([len(letters)]))
 
-    order = ["beginning", "doc_id", "at"]
-    return suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(run, "doc_id long, at int")
+    order = [*letters, "doc_id", "at"]
+    ordered = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
+    return ordered.mapInArrow(run, StructType([*kept, StructField(name, IntegerType())]))
 
 
 def _passages(docs: DataFrame) -> DataFrame:
-    """All passages that chose one of the given suffixes (``places``): doc_id, begin, passage (a hash)."""
+    """All passages that chose one of the given suffixes (``places``) and lie in its reach: doc_id, begin, passage (a hash)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 words = find_words(part.column("text"), BETWEEN_SPACES)
                 begins, chosen = chosen_runs(words)
                 places = part.column("places")
-                wanted = np.zeros(len(words.hashes) + 1, dtype=bool)
-                wanted[places.flatten().to_numpy() + np.repeat(words.bounds[:-1], np.diff(places.offsets))] = True
-                begins = begins[wanted[chosen]]
+                at, right, left = (places.flatten().field(f).to_numpy() for f in ("at", "right", "left"))
+                at = at + np.repeat(words.bounds[:-1], np.diff(places.offsets))
+                # Fewer than a run's words may be shared beyond the runs in common.
+                most_left, most_right = np.full((2, len(words.hashes) + 1), -1)
+                most_left[at], most_right[at] = RUN * left - 1, RUN * right + RUN - 1
+                before = chosen - begins
+                begins = begins[(before <= most_left[chosen]) & (PASSAGE - before <= most_right[chosen])]
                 owner = words.documents()[begins]
                 yield pa.RecordBatch.from_arrays([
                     part.column("doc_id").take(pa.array(owner)), pa.array((begins - words.bounds[owner]).astype(np.int32)),
@@ -118,7 +146,8 @@ def repeats(docs: DataFrame) -> DataFrame:
     distinct = docs.join(same.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
 
     suffixes = stored(_suffixes(distinct), "suffixes")
-    likely = stored(_with_equal_neighbours(suffixes), "equal-neighbours").groupBy("doc_id").agg(F.collect_list("at").alias("places"))
+    matched = stored(_reach(suffixes, AFTER, "right"), "matched-suffixes")
+    likely = _reach(matched, BEFORE, "left").groupBy("doc_id").agg(F.collect_list(F.struct("at", "right", "left")).alias("places"))
     passages = stored(_passages(distinct.join(apart(likely), "doc_id")), "passages")
     twice = passages.groupBy("passage").agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).where("n > 1").drop("n")
     found = passages.join(apart(twice), "passage")
