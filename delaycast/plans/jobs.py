@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from delaycast.functions.calendar import holiday_calendar as build_calendar, year_span
 from delaycast.operators import evaluation as ev
-from delaycast.operators import layers, live, lookups, profile
+from delaycast.operators import calibration, congestion, layers, live, lookups, profile
 from delaycast.operators.recommend import nearby_alternatives as nearby, recommend_alternatives as recommend
 from delaycast.operators.reliability import track_record
 from delaycast.operators.scoring import predictions_long as to_long, predictions_wide as to_wide, scored_wide
@@ -688,3 +688,13 @@ def delay_cause_breakdown(spark, tables_dir):
 def flight_track_record(spark, tables_dir):
     """How reliable each scheduled flight has been over the whole history."""
     return track_record(raw_flights(spark, tables_dir))
+
+
+def recent_airport_delays(spark, tables_dir):
+    """How late each flight's origin was running in the two hours before it was due to leave."""
+    return congestion.recent_airport_delays(raw_flights(spark, tables_dir))
+
+
+def calibrated_predictions(spark, tables_dir):
+    """Stored delay probabilities corrected to how often such flights were late."""
+    return calibration.calibrated_predictions(scores(spark, tables_dir))
