@@ -29,6 +29,7 @@ CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 NOT_DIGIT = re.compile(r"[^0-9]+")
 MARGIN = 32
+LEAST_DIGITS = 6
 NEAR_MARKS = re.compile(rf"[0-9@](?:[^0-9@]{{0,{2 * MARGIN}}}[0-9@])*")
 
 Span = tuple[str, int, int]
@@ -109,8 +110,8 @@ def train_tagger(labelled: DataFrame, steps: int = 400) -> Tagger | None:
     return tagger
 
 
-def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
-    """What the tagger finds in whole texts; a span needs an at sign or six digits."""
+def tagged_spans(texts: list[str], tagger: Tagger, least_digits: int = LEAST_DIGITS) -> list[list[Span]]:
+    """What the tagger finds in whole texts; a span needs an at sign or ``least_digits`` digits."""
     places = [(i, max(0, m.start() - MARGIN), m.end() + MARGIN) for i, text in enumerate(texts) for m in NEAR_MARKS.finditer(text)]
     out: list[list[Span]] = [[] for _ in texts]
     for (i, start, end), tags in zip(places, tagger.tag([codes_of(texts[i][a:b]) for i, a, b in places]), strict=True):
@@ -118,17 +119,19 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
         edges = np.flatnonzero(np.diff(np.concatenate([[0], kinds, [0]])) | np.concatenate([(tags % 2 == 1), [False]]))
         for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
             value = texts[i][start + a:start + b]
-            if kinds[a] and ("@" in value or sum(c.isdigit() for c in value) >= 6):
+            if kinds[a] and ("@" in value or sum(c.isdigit() for c in value) >= least_digits):
                 out[i].append((KINDS[kinds[a] - 1], start + a, start + b))
     return out
 
 
-def personal_data(docs: DataFrame, tagger: Tagger | None) -> DataFrame:
+def personal_data(docs: DataFrame, tagger: Tagger | None, least_digits: int = LEAST_DIGITS) -> DataFrame:
     """Spans of personal data in whole texts: doc_id, ruled, spans.
 
     ``ruled`` holds what the rules find, ``spans`` that and what the tagger adds
     outside of it, both as (kind, start, end) by start; positions count
-    characters and ends are exclusive.  Null and empty texts have no spans.
+    characters and ends are exclusive.  Null and empty texts have no spans.  A span of
+    the tagger without an at sign counts from ``least_digits`` digits on, as shorter
+    numbers tell nobody apart; 0 leaves the decision to the tagger.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -138,7 +141,7 @@ def personal_data(docs: DataFrame, tagger: Tagger | None) -> DataFrame:
                 ruled, spans = [[[] for _ in range(part.num_rows)] for _ in range(2)]
                 rows = np.flatnonzero(np.diff(marks))
                 texts = part.column("text").take(pa.array(rows)).to_pylist()
-                added = tagged_spans(texts, tagger) if tagger and texts else [[]] * len(texts)
+                added = tagged_spans(texts, tagger, least_digits) if tagger and texts else [[]] * len(texts)
                 for i, text, more in zip(rows, texts, added, strict=True):
                     ruled[i] = rule_spans(text)[0]
                     taken = np.zeros(len(text) + 1, bool)

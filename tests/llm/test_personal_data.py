@@ -74,3 +74,12 @@ def test_tagger_finds_held_out_spans_and_more(spark, documents):
     assert [[tuple(s) for s in r.ruled] for r in rows] == [rule_spans(t or "")[0] for t in odd]
     assert all(set(r.ruled) <= set(r.spans) for r in rows)
     assert personal_data(documents([]), None).count() == 0 and train_tagger(labelled_windows(documents(["x"]))) is None
+
+
+def test_short_numbers_count_from_a_given_length():
+    class Digits:  # stands for a tagger that takes every number for a phone number
+        def tag(self, windows):
+            return [np.where((np.asarray(w) >= 48) & (np.asarray(w) <= 57), 8, 0) for w in windows]
+
+    assert tagged_spans(["room 123 b"], Digits()) == [[]]
+    assert tagged_spans(["room 123 b"], Digits(), least_digits=3) == [[("phone", 5, 8)]]
