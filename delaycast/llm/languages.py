@@ -57,10 +57,14 @@ def _unit(presence: np.ndarray) -> np.ndarray:
     return presence.astype(np.float32) / np.sqrt(np.maximum(presence.sum(1, keepdims=True), 1)).astype(np.float32)
 
 
-def fit(texts: pa.Array, languages: np.ndarray, names: list[str]) -> np.ndarray:
-    """Weights of each hashed run for each language; the first texts serve as landmarks."""
-    marks = np.vstack([_unit(p) for _, p in run_presence(texts.slice(0, LANDMARKS))])
-    similar = np.vstack([_unit(p) @ marks.T for _, p in run_presence(texts)]).astype(np.float64)
+def fit(packed: np.ndarray, languages: np.ndarray, names: list[str]) -> np.ndarray:
+    """Weights of each hashed run for each language, from packed presence vectors; the first ones serve as landmarks."""
+    def blocks(rows: np.ndarray) -> Iterator[np.ndarray]:
+        for first in range(0, len(rows), 64):
+            yield _unit(np.unpackbits(rows[first:first + 64], axis=1))
+
+    marks = np.vstack(list(blocks(packed[:LANDMARKS])))
+    similar = np.vstack([block @ marks.T for block in blocks(packed)]).astype(np.float64)
     among = similar[:len(marks)]
     wanted = np.where(languages[:, None] == np.array(names), 1.0, -1.0)
     weights = np.linalg.solve(similar.T @ similar + RIDGE * len(similar) * among + 1e-6 * np.eye(len(marks)), similar.T @ wanted)
@@ -68,12 +72,25 @@ def fit(texts: pa.Array, languages: np.ndarray, names: list[str]) -> np.ndarray:
 
 
 def _sample(docs: DataFrame, size: int) -> DataFrame:
-    """Labelled texts, as many of each language, in an order that a hash gives."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    known = docs.where("lang is not null and text is not null").select("doc_id", "lang", F.row_number().over(order).alias("place"))
-    each = F.greatest(F.lit(1), F.floor(size / F.lit(max(1, known.select("lang").distinct().count()))))
-    known = known.where(F.col("place") <= size).where(F.col("place") <= each).groupBy("doc_id").agg(F.min("lang").alias("lang"), F.min("place").alias("place"))
-    return docs.select("doc_id", "text").join(known, "doc_id").orderBy("place", "lang").limit(size).select("text", "lang")
+    """lang and packed presence vector of labelled texts, as many of each language, in an order that a hash gives.
+
+    Only ids whose hash lies under a bound are ranked.  The bound follows from the
+    number of texts in the language and lets about twice as many pass as are wanted.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            packed = [row.tobytes() for _, presence in run_presence(batch.column("text")) for row in np.packbits(presence, axis=1)]
+            yield pa.RecordBatch.from_arrays([batch.column("place"), batch.column("lang"), pa.array(packed, pa.binary())], ["place", "lang", "presence"])
+
+    known = docs.where("lang is not null and text is not null").select("doc_id", "lang", F.xxhash64("doc_id").alias("drawn"))
+    counts = known.groupBy("lang").agg(F.count("*").alias("n"))
+    each = max(1, size // max(1, counts.count()))
+    position = F.col("drawn") / F.lit(2.0 ** 64) + 0.5  # where the hash lies between the least and the greatest, 0 to 1
+    known = known.join(counts, "lang").where(position * F.col("n") <= 2 * each + 100)
+    known = known.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("drawn", "doc_id"))).where(F.col("place") <= each)
+    known = known.groupBy("doc_id").agg(F.min("lang").alias("lang"), F.min("place").alias("place"))
+    texts = docs.select("doc_id", F.col("text").cast("string")).join(known, "doc_id").select("place", "lang", "text")
+    return texts.mapInArrow(run, "place int, lang string, presence binary").orderBy("place", "lang").limit(size).select("lang", "presence")
 
 
 def languages(docs: DataFrame, labelled: DataFrame, sample: int = SAMPLE) -> DataFrame:
@@ -85,7 +102,8 @@ def languages(docs: DataFrame, labelled: DataFrame, sample: int = SAMPLE) -> Dat
     """
     rows = _sample(labelled, sample).toArrow().combine_chunks()
     names = sorted(set(rows.column("lang").to_pylist()))
-    weights = fit(rows.column("text").combine_chunks(), np.array(rows.column("lang").to_pylist(), dtype=object), names) if names else None
+    packed = np.frombuffer(b"".join(rows.column("presence").to_pylist()), np.uint8).reshape(-1, SLOTS // 8)
+    weights = fit(packed, np.array(rows.column("lang").to_pylist(), dtype=object), names) if names else None
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
