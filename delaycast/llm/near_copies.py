@@ -35,8 +35,8 @@ WORDS = 5
 HASHES, ROWS = 128, 4
 #: Pairs whose signatures agree less are under 0.75 but for one case in a million.
 LEAST_AGREEMENT = 72
-#: Documents in a block of step 4.
-BLOCK = 128
+#: Documents in a block of step 4, and shingles that it holds on average at most.
+BLOCK, BLOCK_SHINGLES = 128, 1 << 20
 
 _DRAW = np.random.default_rng(20240501)
 _TIMES = _DRAW.integers(0, 1 << 63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -174,9 +174,11 @@ def _links_across_groups(families: DataFrame, groups: DataFrame, docs: DataFrame
     common = lists.join(alone, "doc_id", "left").withColumn("common", F.size("shingles") - F.coalesce("alone", F.lit(0)))
     able = stored(placed.join(common.where("4 * common >= 3 * size(shingles)"), "doc_id"), "able-to-link")
 
-    counts = able.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum(F.size("shingles")) / BLOCK_SHINGLES)).cast("int")
+    counts = able.groupBy("pivot").agg(blocks.alias("blocks"))
     blocks = able.join(apart(counts), "pivot").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
-    blocks = blocks.groupBy("pivot", "blocks", "block").agg(F.collect_list(F.struct("doc_id", "component", "common", "shingles")).alias("x"))
+    # Without this step the grouping would reuse the join's partitions, which hold a family in one task.
+    blocks = blocks.repartition("pivot", "blocks", "block").groupBy("pivot", "blocks", "block").agg(F.collect_list(F.struct("doc_id", "component", "common", "shingles")).alias("x"))
     blocks = stored(blocks, "blocks")
     left = blocks.select("pivot", "x", F.explode(F.sequence("block", F.col("blocks") - 1)).alias("block"))
     return _links_in_blocks(left.join(blocks.select("pivot", "block", F.col("x").alias("y")), ["pivot", "block"]))
