@@ -86,7 +86,8 @@ def _sample(docs: DataFrame, size: int) -> DataFrame:
     counts = known.groupBy("lang").agg(F.count("*").alias("n"))
     each = max(1, size // max(1, counts.count()))
     position = F.col("drawn") / F.lit(2.0 ** 64) + 0.5  # where the hash lies between the least and the greatest, 0 to 1
-    known = known.join(counts, "lang").where(position * F.col("n") <= 2 * each + 100)
+    # As few rows as there are languages; joined in place, so that only ids under the bound are shuffled.
+    known = known.join(F.broadcast(counts), "lang").where(position * F.col("n") <= 2 * each + 100)
     known = known.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("drawn", "doc_id"))).where(F.col("place") <= each)
     known = known.groupBy("doc_id").agg(F.min("lang").alias("lang"), F.min("place").alias("place"))
     texts = docs.select("doc_id", F.col("text").cast("string")).join(known, "doc_id").select("place", "lang", "text")
