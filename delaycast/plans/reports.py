@@ -270,11 +270,13 @@ def _flights_as_originals(w: DataFrame) -> DataFrame:
         "origin": F.col("origin_airport_code"), "destination": F.col("destination_airport_code")})
 
 
+def stranded_flights(w: DataFrame, r: DataFrame) -> DataFrame:
+    """High-risk flights that no recommendation covers, with all their columns."""
+    return _flights_as_originals(w).where(_high()).join(r.select(*_RECO_KEY), _RECO_KEY, "left_anti").withColumn("original_delay_prob", F.col(IN))
+
+
 def flights_without_alternatives(w: DataFrame, r: DataFrame) -> DataFrame:
-    high = _flights_as_originals(w).where(_high())
-    missing = high.join(r.select(*_RECO_KEY), _RECO_KEY, "left_anti")
-    return missing.select("original_airline", "original_flight", "route",
-                          F.col(IN).alias("original_delay_prob"), "flight_date")
+    return stranded_flights(w, r).select("original_airline", "original_flight", "route", "original_delay_prob", "flight_date")
 
 
 def flight_status(w: DataFrame, r: DataFrame) -> DataFrame:
