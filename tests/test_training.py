@@ -5,6 +5,7 @@ import random
 
 import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from delaycast.operators import features as fx
@@ -37,6 +38,14 @@ def test_no_two_tasks_share_job_properties(spark):
     spark.sparkContext.setLocalProperty("test.caller", None)
 
 
+def test_forests_predict_after_the_session_observed_metrics(spark, labelled):
+    seen = Observation("rows")
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get == {"n": 3}
+    model = training.estimator("rf", "features", numTrees=2, maxDepth=2).fit(labelled)
+    assert sum(r["count"] for r in model.transform(labelled).groupBy("prediction").count().collect()) == labelled.count()
+
+
 @pytest.mark.parametrize("depth", [0, 1, 3, 6])
 def test_cut_trees_are_those_that_grow_no_deeper(spark, labelled, tmp_path, depth):
     train, test = labelled.where("split = 'train'"), labelled.where("split = 'test'")
