@@ -10,6 +10,7 @@ from delaycast.schemas import RAW_FLIGHT_COLUMNS
 
 CODES = {"AIRLINE_CODE": "airline_code", "ORIGIN": "origin_airport_code", "DEST": "destination_airport_code"}
 LATE = 15  # minutes
+ROWS_PER_TASK = 200_000
 
 # Shares and exact percentiles per scheduled flight, with codes in one spelling and repeated rows once.
 TRACK_RECORD_SQL = f"""
@@ -29,7 +30,9 @@ def track_record(raw: DataFrame) -> DataFrame:
     Codes that differ in case or padding are one; rows that are then equal count
     once.  Flights without a known arrival delay have no punctuality.
     """
-    flights = raw.select(*RAW_FLIGHT_COLUMNS).withColumns({c: clean_code(F.col(c)) for c in CODES}).distinct()
+    flights = raw.select(*RAW_FLIGHT_COLUMNS).withColumns({c: clean_code(F.col(c)) for c in CODES})
+    # Repeated rows meet in tasks whose number grows with the history, so that none holds more rows as it grows.
+    flights = flights.repartition(raw.count() // ROWS_PER_TASK + 1, "FL_DATE", "FL_NUMBER", *CODES).distinct()
     delay = nan_to_null(F.col("ARR_DELAY"))
     n, arrived = F.count("*"), F.count(delay)
     keys = [F.col("AIRLINE_CODE").alias("airline_code"), F.col("FL_NUMBER").alias("fl_number"), F.col("ORIGIN").alias("origin_airport_code"),
