@@ -93,6 +93,10 @@ def test_gaps_go_both_ways_only_where_training_has_them(spark):
     assert filler.below == {"a": -1.0, "b": 4.0, "c": -1.0} and filler.above == {"b": 6.0, "c": 1.0}
 
 
+def test_side_by_side_fits_of_few_rows_have_few_tasks():
+    assert [training.partitions_side_by_side(n, 12) for n in (0, 1, 100_000, 100_001, 10**9)] == [1, 1, 1, 2, 12]
+
+
 def test_tuning_keeps_the_best_candidate(labelled):
     """Forest and boosted trees of few, shallow trees find the classes."""
     train = labelled.where("split = 'train'").select("features", "label")
