@@ -17,7 +17,6 @@ from delaycast.sources import files, runs
 BROKEN = "broken_record"
 #: An empty field is null and a quoted empty one is empty text; quotes are doubled, and fields may hold line breaks.
 CSV = {"header": True, "multiLine": True, "escape": '"', "nullValue": "\x01", "emptyValue": "", "maxCharsPerColumn": -1}
-FILES_PER_DELIVERY = 16
 
 
 def read_deliveries(spark: SparkSession, folder: str, fmt: str, schema: T.StructType) -> DataFrame:
@@ -33,14 +32,14 @@ def load_deliveries(records: DataFrame, path: str, quarantine: str) -> None:
     """Put deliveries (``read_deliveries``) into the lasting table at ``path``, and broken records at ``quarantine``.
 
     A delivery that comes again replaces itself in both tables, and nothing else.
+    Records are written where they are read, as no file holds two deliveries.
     Broken records come with the number of their fields that could be read.
     """
     delivered = [r.delivery for r in records.groupBy("delivery").agg(F.count("*")).collect()]  # one a month
     broken = F.col(BROKEN).isNotNull()
-    spread = F.pmod(F.xxhash64(*records.columns), F.lit(FILES_PER_DELIVERY))
     read = sum((F.col(c).isNotNull().cast("int") for c in records.columns if c not in (BROKEN, "delivery")), F.lit(0))
     runs.replace_runs(records.where(broken).select(F.col(BROKEN).alias("record"), read.alias("fields_read"), "delivery"), quarantine, "delivery", delivered)
-    runs.replace_runs(records.where(~broken).drop(BROKEN).repartition("delivery", spread), path, "delivery", delivered)
+    runs.replace_runs(records.where(~broken).drop(BROKEN), path, "delivery", delivered)
 
 
 def read_training_matrix(spark: SparkSession, path: str) -> DataFrame:

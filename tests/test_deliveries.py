@@ -54,3 +54,11 @@ def test_matrices_of_any_width(spark, tmp_path):
         "('a', [0.1, nan], 1.0)", "('a', [0.1, nan], 1.0)", "('a', [3e-320, -7.0], nan)", "('b', [5.0], 0.0)"]
     assert {tuple(r) for r in matrix_report(rows).collect()} == {("a", 3, 3, 3), ("b", 1, 2, 0)}
     assert read_training_matrix(spark, str(tmp_path / "b.csv")).count() == 1
+
+
+def test_loading_moves_no_record_between_tasks(spark, tmp_path, monkeypatch):
+    _deliver(tmp_path / "csv", "2021-01", ",".join(NAMES) + "\n" + _line(FL_NUMBER="5") + "\n")
+    plans, replace = [], runs.replace_runs
+    monkeypatch.setattr(runs, "replace_runs", lambda df, *rest: (plans.append(df._jdf.queryExecution().executedPlan().toString()), replace(df, *rest)))
+    assert jobs.load_flight_texts(spark, {"csv": str(tmp_path / "csv")}, str(tmp_path / "bronze")).count() == 1
+    assert len(plans) == 2 and not any("Exchange" in plan for plan in plans)
