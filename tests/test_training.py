@@ -97,6 +97,14 @@ def test_side_by_side_fits_of_few_rows_have_few_tasks():
     assert [training.partitions_side_by_side(n, 12) for n in (0, 1, 100_000, 100_001, 10**9)] == [1, 1, 1, 2, 12]
 
 
+def test_forests_that_remember_nodes_are_the_same(labelled):
+    settings = {"numTrees": 3, "maxDepth": 6, "minInstancesPerNode": 5}
+    kept = training.estimator("rf", "features", **settings)
+    walked = kept.copy().setCacheNodeIds(False)
+    trees = [[tree.toDebugString.split("\n", 1)[1] for tree in forest.fit(labelled).trees] for forest in (kept, walked)]
+    assert kept.getCacheNodeIds() and trees[0] == trees[1]
+
+
 def test_tuning_keeps_the_best_candidate(labelled):
     """Forest and boosted trees of few, shallow trees find the classes."""
     train = labelled.where("split = 'train'").select("features", "label")
