@@ -97,6 +97,16 @@ def test_side_by_side_fits_of_few_rows_have_few_tasks():
     assert [training.partitions_side_by_side(n, 12) for n in (0, 1, 100_000, 100_001, 10**9)] == [1, 1, 1, 2, 12]
 
 
+def test_deep_trees_have_few_tasks(spark, monkeypatch):
+    """All fits of the grid read rows in one part, however many files these came from."""
+    seen, fit = [], training.Forest._fit
+    monkeypatch.setattr(training, "TREE_GRID", {"max_depth": [2], "min_split": [2], "min_leaf": [1], "max_features": ["all"]})
+    monkeypatch.setattr(training.Forest, "_fit", lambda self, rows: (seen.append(rows.rdd.getNumPartitions()), fit(self, rows))[1])
+    features = [F.rand(i).alias(c) for i, c in enumerate(training.MATRIX_FEATURES)]
+    training.grid_search_tree(spark.range(0, 400, 1, 7).select("id", *features, (F.col("id") % 2).cast("double").alias("target")))
+    assert seen == [1, 1, 1]
+
+
 def test_forests_that_remember_nodes_are_the_same(labelled):
     settings = {"numTrees": 3, "maxDepth": 6, "minInstancesPerNode": 5}
     kept = training.estimator("rf", "features", **settings)
