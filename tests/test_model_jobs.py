@@ -1,6 +1,7 @@
 """Training rows, feature sets, delay minutes and yearly tests (rows written out below are made up for the tests)."""
 
 import os
+from threading import Barrier
 
 import numpy as np
 import pytest
@@ -68,6 +69,14 @@ def test_yearly_backtest_knows_no_later_year(gold, tmp_path):
     assert forecasts.yearly_backtest(columns.where("flight_year = 2021"), f"{tmp_path}/c").count() == 0
 
 
+def test_both_phases_of_a_year_are_fitted_side_by_side(gold, tmp_path, monkeypatch):
+    """Each fit waits for the other to begin."""
+    both, fit = Barrier(2, timeout=60), forecasts.Forest._fit
+    monkeypatch.setattr(forecasts.Forest, "_fit", lambda self, rows: (both.wait(), fit(self, rows))[1])
+    rows = forecasts.yearly_backtest(gold.drop("arrival_delay").where("flight_year < 2022"), str(tmp_path)).collect()
+    assert {(r.test_year, r.phase) for r in rows} == {(2021, "in_flight"), (2021, "pre_departure")}
+
+
 def _matrix(spark, n=400):
     """Rows whose class follows the sign of the first feature."""
     draw = np.random.default_rng(1).normal(size=(n, len(MATRIX_FEATURES)))
